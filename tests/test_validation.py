@@ -34,9 +34,7 @@ def test_validation_query_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:8], ids=[c[0].__name__ for c in CASES[:8]])
 def test_validation_query_on_odd_rows(spark, data_dir, job, sql):
     import os
-    odd = os.path.join(data_dir, "..", "odd") if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
-    if not os.path.isdir(odd):
-        pytest.skip("no odd-row tables next to the test data")
+    odd = os.path.join(data_dir, "odd")
     assert_matches_sql(job(spark, odd), odd, sql)
 
 

@@ -45,3 +45,17 @@ def apply_recommended_conf(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+def spread(df, min_partitions: int | None = None):
+    """Spread CPU-heavy per-row work over the cluster when the input has few partitions.
+
+    A large table already arrives in many scan partitions and is returned as is;
+    a table stored as one or a few row groups is repartitioned round-robin so that
+    expensive row-level expressions use every core.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
