@@ -247,3 +247,54 @@ def ring_edge_lengths(ring: Column) -> Column:
 
 def edge_lengths(geom: Column | str) -> Column:
     return F.flatten(F.transform(rings(geom), ring_edge_lengths))
+
+
+# --- intersection tests ----------------------------------------------------
+
+
+def _ray_crosses(a: Column, b: Column, p: Column) -> Column:
+    """Edge ab crosses the ray going from p towards +x (half-open in y)."""
+    straddles = (py(a) > py(p)) != (py(b) > py(p))
+    x_at = px(a) + F.try_divide((py(p) - py(a)) * (px(b) - px(a)), py(b) - py(a))
+    return straddles & (px(p) < x_at)
+
+
+def point_in_part(p: Column, part: Column) -> Column:
+    """Even-odd test of point p against all rings of one part (rings read as closed)."""
+    def ring_count(r):
+        n = F.size(r)
+        return F.size(F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
+                               lambda i: (n >= 2) & _ray_crosses(at(r, i), at(r, F.pmod(i + 1, n)), p)))
+
+    total = F.aggregate(F.transform(part, ring_count), F.lit(0), lambda acc, c: acc + c)
+    return F.pmod(total, F.lit(2)) == 1
+
+
+def point_in_geometry(p: Column, geom: Column) -> Column:
+    return F.coalesce(F.exists(geom, lambda part: point_in_part(p, part)), F.lit(False))
+
+
+def boundaries_meet(a: Column, b: Column) -> Column:
+    """Some edge of a shares a point with some edge of b (rings read as closed)."""
+    def ring_vs_ring(r1, r2):
+        n1, n2 = F.size(r1), F.size(r2)
+        return F.exists(F.sequence(F.lit(0), F.greatest(n1 - 1, F.lit(0))), lambda i: F.exists(
+            F.sequence(F.lit(0), F.greatest(n2 - 1, F.lit(0))),
+            lambda j: (n1 >= 1) & (n2 >= 1) & segments_meet(at(r1, i), at(r1, F.pmod(i + 1, n1)),
+                                                            at(r2, j), at(r2, F.pmod(j + 1, n2)))))
+
+    return F.coalesce(F.exists(rings(a), lambda r1: F.exists(rings(b), lambda r2: ring_vs_ring(r1, r2))),
+                      F.lit(False))
+
+
+def intersects(a: Column | str, b: Column | str) -> Column:
+    """The two polygons share at least one point: touching edges or corners count.
+
+    Either their boundaries meet, or, if not, one lies inside the other, which a
+    first point of each part tells.  NULL or empty geometry never intersects.
+    """
+    a, b = _c(a), _c(b)
+    a_in_b = F.exists(a, lambda part: point_in_geometry(at(at(part, 0), 0), b))
+    b_in_a = F.exists(b, lambda part: point_in_geometry(at(at(part, 0), 0), a))
+    meet = boundaries_meet(a, b) | F.coalesce(a_in_b, F.lit(False)) | F.coalesce(b_in_a, F.lit(False))
+    return F.when(is_empty(a) | is_empty(b), F.lit(False)).otherwise(meet)
