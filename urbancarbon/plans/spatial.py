@@ -9,8 +9,9 @@ from ..functions import geometry as G
 from ..functions.text import numeric_text
 from ..operators import layers as L
 from ..operators import spatial as S
-from ..session import spread
+from ..session import run_dir, spread
 from ..sources.tables import read_table
+from ..sources.writers import write_parquet
 
 CITY_ZONE = 1
 TOUCH_AREA = 1e-7  # intersections below this area (layer units squared) count as touching only
@@ -144,3 +145,77 @@ def cut_by_zones(parcels: DataFrame, footprints: DataFrame, zones: int) -> DataF
                                                  F.col("r.area").alias("area"))
     attrs = [c for c in parcels.columns if c != "geometry"]
     return parcels.select(*attrs).join(cut, "fid")
+
+
+# --- city cleaning ---------------------------------------------------------
+
+FOOTPRINT_ATTRIBUTES = ["CODE_POSTA", "function", "NBR_ETAGE", "height", "total_area", "year_of_construction",
+                        "address"]
+PARCEL_ATTRIBUTES = ["lot_number", "assessed_value", "zoning"]
+LAND_USE_ATTRIBUTES = ["land_use", "use_code"]
+DISTRICT_ZONE = 4
+
+
+def _materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate layer below the shared work folder and read it back, cutting the lineage."""
+    path = run_dir(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _repair_land_use(land_use: DataFrame) -> DataFrame:
+    report = L.invalid_geometry_report(land_use.select("fid", "geometry")).select(
+        "fid", (~F.col("valid") & ~F.col("null_geometry")).alias("_fix"))
+    return S.repair(land_use.join(report, "fid"), F.col("_fix")).drop("_fix")
+
+
+def clean_layers(footprints: DataFrame, parcels: DataFrame, land_use: DataFrame, boundary: DataFrame,
+                 zones: int = 120, clip_all: bool = False, min_area: float = L.MIN_AREA) -> DataFrame:
+    """The clean building layer from raw footprints, parcels, land use and a boundary.
+
+    Stages: repair footprints; repair land use and clip it to the boundary (with
+    ``clip_all`` footprints and parcels too); split footprints into ``zones`` id
+    ranges and cut parcels by each range's footprints; attach the attributes of
+    every footprint and land-use zone each piece meets (a row per match, pieces
+    meeting none kept); keep one row per distinct geometry, the least
+    (parcel, zone, footprint, land-use) ids winning; explode parts; drop parts
+    under ``min_area``.  Each stage's output is written once, so later stages and
+    their size probes read it instead of recomputing it.
+    """
+    fp = _materialize(repair_footprints(footprints.select("fid", "geometry", *FOOTPRINT_ATTRIBUTES)),
+                      "clean_footprints")
+    lu = S.clip_layer(_repair_land_use(land_use.select("fid", "geometry", *LAND_USE_ATTRIBUTES)), boundary)
+    lu = _materialize(lu.drop("area"), "clean_land_use")
+    pa = parcels.select("fid", "geometry", *PARCEL_ATTRIBUTES)
+    if clip_all:
+        fp = _materialize(S.clip_layer(fp, boundary).drop("area"), "clip_footprints")
+        pa = _materialize(S.clip_layer(pa, boundary).drop("area"), "clip_parcels")
+    pieces = cut_by_zones(pa, fp.select("fid", "geometry"), zones).withColumn(
+        "piece_id", F.col("fid") * F.lit(zones) + F.col("zone"))
+    pieces = _materialize(pieces, "clean_pieces")
+    shapes = pieces.select(F.col("piece_id").alias("fid"), "geometry")
+    by_fp = S.spatial_join(shapes, fp.select("fid", "geometry", *FOOTPRINT_ATTRIBUTES), FOOTPRINT_ATTRIBUTES,
+                           prefix="footprint_").withColumnRenamed("fid", "piece_id")
+    by_lu = S.spatial_join(shapes, lu.select("fid", "geometry", *LAND_USE_ATTRIBUTES), LAND_USE_ATTRIBUTES,
+                           prefix="land_use_").withColumnRenamed("fid", "piece_id")
+    rows = pieces.join(by_fp, "piece_id").join(by_lu, "piece_id").withColumnRenamed("fid", "parcel_fid")
+    order = F.struct("parcel_fid", "zone", "footprint_fid", "land_use_fid")
+    kept = rows.withColumn("_canon", G.canonical_geometry("geometry")).groupBy("_canon").agg(
+        F.min_by(F.struct(*[c for c in rows.columns]), order).alias("r")).select("r.*")
+    parts = L.explode_parts(kept.withColumnRenamed("parcel_fid", "fid")).withColumnRenamed("fid", "parcel_fid")
+    with_area = parts.withColumn("area", G.area("geometry"))
+    out = L.delete_where(with_area, F.col("area") < F.lit(float(min_area)))
+    return out.select("parcel_fid", "zone", "part_index", "footprint_fid", "land_use_fid", *PARCEL_ATTRIBUTES,
+                      *FOOTPRINT_ATTRIBUTES, *LAND_USE_ATTRIBUTES, "geometry", "area")
+
+
+def clean_city(spark: SparkSession, root: str, zones: int = 120) -> DataFrame:
+    """Clean building layer of the whole city: land use clipped to the city boundary, 120 footprint ranges."""
+    return clean_layers(read_table(spark, root, "footprints"), read_table(spark, root, "parcels"),
+                        read_table(spark, root, "land_use"), city_boundary(spark, root), zones)
+
+
+def clean_district(spark: SparkSession, root: str, zone_id: int = DISTRICT_ZONE) -> DataFrame:
+    """Clean building layer of one district: every layer first clipped to its boundary, one footprint range."""
+    return clean_layers(read_table(spark, root, "footprints"), read_table(spark, root, "parcels"),
+                        read_table(spark, root, "land_use"), city_boundary(spark, root, zone_id), 1, clip_all=True)
