@@ -267,6 +267,12 @@ def comparison_table(footprints: DataFrame, census: DataFrame, fields: Footprint
     from height.
     """
     s = prefix_summary(footprints, fields, prefix_len, function_value, floor_height)
+    return comparison_from_summary(s, census, config)
+
+
+def comparison_from_summary(s: DataFrame, census: DataFrame,
+                            config: CensusAreaConfig = CensusAreaConfig()) -> DataFrame:
+    """The comparison table from a per-prefix summary (``prefix_summary`` columns) and the census."""
     s = s.where(F.col("code").isNotNull() & (F.col("code") != F.lit(MISSING_CODE_PREFIX)))
     c = census_units_area(census, config)
     cleaned = F.col("n").cast("bigint")
