@@ -93,13 +93,22 @@ def _ends_whole(text: Column, value: Column) -> Column:
             .otherwise(F.lit(True)))
 
 
+# Compact JSON of an array holding only numbers: brackets, commas and number characters.
+NUMBERS_ONLY = r"^[-+0-9eE.,\[\]]*$"
+
+
 def _coordinates(v: Column) -> tuple[Column, Column]:
-    """(valid, typed) for a coordinates value: rings of points of numbers."""
-    cells = F.try_variant_get(v, "$", "array<array<array<variant>>>")
-    ok = cells.isNotNull() & F.forall(
-        cells, lambda r: r.isNotNull() & F.forall(
-            r, lambda p: p.isNotNull() & F.forall(p, lambda x: x.isNotNull() & _is_number(x))))
-    return F.coalesce(ok, F.lit(False)), F.try_variant_get(v, "$", "array<array<array<double>>>")
+    """(valid, typed) for a coordinates value: rings of points of numbers.
+
+    The cast to three levels of arrays of doubles gives NULL wherever a level or
+    a leaf does not fit; text, booleans and nulls among the numbers are caught
+    by one pattern over the value's compact JSON instead of a check per number.
+    """
+    typed = F.try_variant_get(v, "$", "array<array<array<double>>>")
+    ok = typed.isNotNull() & F.forall(
+        typed, lambda r: r.isNotNull() & F.forall(
+            r, lambda p: p.isNotNull() & F.forall(p, lambda x: x.isNotNull()))) & F.to_json(v).rlike(NUMBERS_ONLY)
+    return F.coalesce(ok, F.lit(False)), typed
 
 
 def _height(v: Column) -> Column:
@@ -109,11 +118,13 @@ def _height(v: Column) -> Column:
 
 
 def _feature(f: Column) -> Column:
-    """A typed feature struct with ``ok`` telling whether it follows every rule."""
-    def build(fm: Column) -> Column:
-        gm = _as_object(fm["geometry"])
-        pm = _as_object(fm["properties"])
-        coords_ok, coords = _coordinates(gm["coordinates"])
+    """A typed feature struct with ``ok`` telling whether it follows every rule.
+
+    Each nested object is converted once and handed on as a lambda variable,
+    since expressions inside higher-order functions are not shared.
+    """
+    def build(fm: Column, gm: Column, pm: Column, coords: Column) -> Column:
+        coords_ok, coords_typed = coords["ok"], coords["typed"]
         height = _height(pm["height"])
         ok = (_has_exactly(fm, FEATURE_KEYS) & _is_string(fm["type"]) & _is_integer(fm["id"])
               & _has_exactly(gm, GEOMETRY_KEYS) & _is_string(gm["type"]) & coords_ok
@@ -124,7 +135,7 @@ def _feature(f: Column) -> Column:
             _string(fm["type"]).alias("type"),
             F.try_variant_get(fm["id"], "$", "bigint").alias("id"),
             _string(gm["type"]).alias("geometry_type"),
-            coords.alias("coordinates"),
+            coords_typed.alias("coordinates"),
             _string(pm["name"]).alias("name"),
             _string(pm["address"]).alias("address"),
             _string(pm["function"]).alias("function"),
@@ -132,7 +143,12 @@ def _feature(f: Column) -> Column:
             F.try_variant_get(pm["year_of_construction"], "$", "int").alias("year_of_construction"),
         )
 
-    return _let(_as_object(f), build)
+    def with_coords(fm, gm, pm):
+        ok, typed = _coordinates(gm["coordinates"])
+        return _let(F.struct(ok.alias("ok"), typed.alias("typed")), lambda c: build(fm, gm, pm, c))
+
+    return _let(_as_object(f), lambda fm: _let(_as_object(fm["geometry"]), lambda gm: _let(
+        _as_object(fm["properties"]), lambda pm: with_coords(fm, gm, pm))))
 
 
 def export_format_ok(export_format: Column) -> Column:

@@ -41,20 +41,29 @@ def landed_requests(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "requests"))
 
 
+CHECKED_COLUMNS = ["request_id", "received_at", "export_format", "stage", "features", "collection_type"]
+
+
 def parsed_requests(spark: SparkSession, root: str) -> DataFrame:
-    return R.parse_requests(landed_requests(spark, root))
+    """Checked requests, written once below the shared folder and read back.
+
+    Later steps explode the typed features and join on them; reading them from
+    the written table parses each payload once and keeps the parse out of the
+    lineage of every later stage.
+    """
+    path = write_parquet(R.parse_requests(landed_requests(spark, root)).select(*CHECKED_COLUMNS),
+                         f"{run_dir(spark, 'checked_requests')}/checked")
+    return spark.read.parquet(path)
 
 
 def validate_requests(parsed: DataFrame, output: str) -> tuple[str, str]:
     """Write accepted features and the quarantine of refused requests below ``output``.
 
-    The checked requests are written once, so each payload is parsed once even
-    though two tables come out of it.
+    ``parsed`` is the written table of ``parsed_requests``, so each payload is
+    parsed once even though two tables come out of it.
     """
-    checked = write_parquet(parsed.select("request_id", "received_at", "stage", "features"), f"{output}/checked")
-    checked_df = parsed.sparkSession.read.parquet(checked)
-    features = write_parquet(R.accepted_features(checked_df), f"{output}/features")
-    quarantine = write_parquet(R.rejected_requests(checked_df), f"{output}/quarantine")
+    features = write_parquet(R.accepted_features(parsed), f"{output}/features")
+    quarantine = write_parquet(R.rejected_requests(parsed), f"{output}/quarantine")
     return features, quarantine
 
 
@@ -124,10 +133,9 @@ def assess_new_contents(accepted: DataFrame, cat: Catalogues, store: str,
         status.alias("status"))
 
 
-def _checked_accepted(spark: SparkSession, root: str, scratch: str) -> DataFrame:
-    """Accepted requests with fingerprints, written once so later steps read them instead of re-parsing."""
-    path = write_parquet(R.accepted_requests(parsed_requests(spark, root)), f"{scratch}/accepted")
-    return spark.read.parquet(path)
+def _checked_accepted(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted requests with fingerprints, from the written checked requests."""
+    return R.accepted_requests(parsed_requests(spark, root))
 
 
 def assess_incremental(spark: SparkSession, root: str, store: str | None = None,
@@ -138,7 +146,7 @@ def assess_incremental(spark: SparkSession, root: str, store: str | None = None,
     requests of this run only the first arrival is assessed.
     """
     store = store or run_dir(spark, "emissions_store")
-    accepted = _checked_accepted(spark, root, run_dir(spark, "assess_incremental"))
+    accepted = _checked_accepted(spark, root)
     status = assess_new_contents(accepted, Catalogues.read(spark, root), store, params)
     saved = S.read_results(spark, store)
     return status.join(saved, "fingerprint").select("request_id", "feature_pos", "fingerprint", "status",
@@ -149,7 +157,7 @@ def run_manifest(spark: SparkSession, root: str, store: str | None = None,
                  params: A.AssessmentParameters = A.DEFAULT_PARAMETERS) -> DataFrame:
     """Assess new contents into ``store`` and return its manifest; a rerun adds no rows."""
     store = store or run_dir(spark, "emissions_store")
-    accepted = _checked_accepted(spark, root, run_dir(spark, "run_manifest"))
+    accepted = _checked_accepted(spark, root)
     assess_new_contents(accepted, Catalogues.read(spark, root), store, params)
     return S.read_manifest(spark, store).select("first_request_id", "fingerprint", "records", "created_at",
                                                 "has_csv_report", "report_name")
