@@ -294,7 +294,14 @@ def intersects(a: Column | str, b: Column | str) -> Column:
     first point of each part tells.  NULL or empty geometry never intersects.
     """
     a, b = _c(a), _c(b)
+    meet = boundaries_meet(a, b) | one_inside_other(a, b)
+    return F.when(is_empty(a) | is_empty(b), F.lit(False)).otherwise(meet)
+
+
+def one_inside_other(a: Column | str, b: Column | str) -> Column:
+    """A first point of some part of one polygon lies inside the other (the test for polygons whose
+    boundaries do not meet)."""
+    a, b = _c(a), _c(b)
     a_in_b = F.exists(a, lambda part: point_in_geometry(at(at(part, 0), 0), b))
     b_in_a = F.exists(b, lambda part: point_in_geometry(at(at(part, 0), 0), a))
-    meet = boundaries_meet(a, b) | F.coalesce(a_in_b, F.lit(False)) | F.coalesce(b_in_a, F.lit(False))
-    return F.when(is_empty(a) | is_empty(b), F.lit(False)).otherwise(meet)
+    return F.coalesce(a_in_b, F.lit(False)) | F.coalesce(b_in_a, F.lit(False))

@@ -6,13 +6,12 @@ ring inside the shell, and a self-crossing ring is read by the even-odd rule);
 the parts of a region are united.  Rings are read as closed and repeated points
 are ignored.
 
-The overlay cuts the plane at every vertex and every crossing of two edges into
-vertical slabs.  Inside a slab no two edges cross, so each region's cross-section
-is a fixed list of intervals whose ends move linearly with x; the wanted set
-(``subject`` intersected with the union of ``clips``) is then a list of
-trapezoids per slab.  Its area is exact (the midpoint rule is exact for linear
-ends) and its outline is recovered by chaining the trapezoid sides that are not
-shared.  This is the one geometry routine that clipping, coverage, repair and
+The overlay cuts the plane at every vertex and every crossing of two edges near
+the result into vertical slabs.  Inside a slab no two of those edges cross, so
+each region's cross-section is a fixed list of intervals whose ends move
+linearly with x; the wanted set (``subject`` intersected with the union of
+``clips``) is then a list of trapezoids per slab.  Its area is exact and its
+outline is recovered by chaining the trapezoid sides that are not shared.  This is the one geometry routine that clipping, coverage, repair and
 dicing of large polygons rely on; everything around it runs as Spark joins and
 aggregates.
 """
@@ -23,6 +22,10 @@ import math
 
 import numpy as np
 
+# Where inside a slab its cross-section is taken, as a fraction of its width (an
+# irrational number, so that it does not fall on a data coordinate).
+SAMPLE_AT = math.sqrt(2.0) - 1.0
+
 
 def clean_rings(geometry) -> list[list[np.ndarray]]:
     """Parts as lists of (n, 2) arrays: closing point and consecutive repeats dropped."""
@@ -74,9 +77,11 @@ def _crossing_xs(e: np.ndarray) -> np.ndarray:
     with np.errstate(divide="ignore", invalid="ignore"):
         t = ((x3 - x1) * (y4 - y3) - (y3 - y1) * (x4 - x3)) / d
         u = ((x3 - x1) * (y2 - y1) - (y3 - y1) * (x2 - x1)) / d
-    ok = (d != 0) & (t > 0) & (t < 1) & (u > 0) & (u < 1)
+    with np.errstate(invalid="ignore"):
+        ok = (d != 0) & (t > 0) & (t < 1) & (u > 0) & (u < 1)
     ok = np.triu(ok, 1)
-    return (x1 + t * (x2 - x1))[ok]
+    with np.errstate(invalid="ignore"):
+        return (x1 + t * (x2 - x1))[ok]
 
 
 def _at(e: np.ndarray, x: float) -> np.ndarray:
@@ -135,9 +140,10 @@ def trapezoids(subject, clips=None, window=None):
     ``window`` (xmin, ymin, xmax, ymax) further restricts the result to a box.
     Returns ``(area, traps)`` with traps as (x0, x1, lo0, lo1, hi0, hi1).
     """
-    s_edges = [e[e[:, 0] != e[:, 2]] for e in _edges(clean_rings(subject))]
-    c_edges = None if clips is None else [
-        e[e[:, 0] != e[:, 2]] for c in clips for e in _edges(clean_rings(c))]
+    s_all = _edges(clean_rings(subject))
+    c_all = None if clips is None else [e for c in clips for e in _edges(clean_rings(c))]
+    s_edges = [e[e[:, 0] != e[:, 2]] for e in s_all]
+    c_edges = None if c_all is None else [e[e[:, 0] != e[:, 2]] for e in c_all]
     sb = _bbox(s_edges)
     if sb is None:
         return 0.0, []
@@ -156,24 +162,32 @@ def trapezoids(subject, clips=None, window=None):
         if xlo >= xhi or ylo >= yhi:
             return 0.0, []
         box = [(wy0, wy1, np.array([wx0, wy0, wx1, wy0]), np.array([wx0, wy1, wx1, wy1]))]
-    every = np.vstack([e for e in s_edges + (c_edges or []) if len(e)])
+    every = np.vstack([e for e in s_all + (c_all or []) if len(e)])
     near = every[(np.maximum(every[:, 0], every[:, 2]) >= xlo) & (np.minimum(every[:, 0], every[:, 2]) <= xhi)
                  & (np.maximum(every[:, 1], every[:, 3]) >= ylo) & (np.minimum(every[:, 1], every[:, 3]) <= yhi)]
     if box is not None:
         near = np.vstack([near, box[0][2], box[0][3]])
-    xs = np.concatenate([every[:, 0], every[:, 2], _crossing_xs(near), [xlo, xhi]])
+    # Only edges reaching the result box can start or end a slab that matters: a vertex
+    # between two edges outside it changes the count of crossings beyond the box by 0
+    # or 2, which leaves the even-odd reading inside unchanged.
+    xs = np.concatenate([near[:, 0], near[:, 2], _crossing_xs(near), [xlo, xhi]])
     xs = np.unique(xs[(xs >= xlo) & (xs <= xhi)])
     area, traps = 0.0, []
     for x0, x1 in zip(xs[:-1], xs[1:]):
-        xm = 0.5 * (x0 + x1)
+        # Which edges bound the set does not change inside a slab, so any inner point shows
+        # them; the area then comes from their ends (a trapezoid).  Not the midpoint: vertices
+        # of edges away from the box are no slab ends, and a midpoint of decimal coordinates
+        # often lands exactly on one.
+        xm = x0 + (x1 - x0) * SAMPLE_AT
         cur = _union([iv for e in s_edges for iv in _part_intervals(e, xm)])
         if c_edges is not None:
             cur = _intersect(cur, _union([iv for e in c_edges for iv in _part_intervals(e, xm)]))
         if box is not None:
             cur = _intersect(cur, box)
         for lo, hi, le, he in cur:
-            area += (x1 - x0) * (hi - lo)
-            traps.append((float(x0), float(x1), _y(le, x0), _y(le, x1), _y(he, x0), _y(he, x1)))
+            lo0, lo1, hi0, hi1 = _y(le, x0), _y(le, x1), _y(he, x0), _y(he, x1)
+            area += (x1 - x0) * 0.5 * ((hi0 - lo0) + (hi1 - lo1))
+            traps.append((float(x0), float(x1), lo0, lo1, hi0, hi1))
     return area, traps
 
 

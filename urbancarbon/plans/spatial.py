@@ -74,10 +74,9 @@ def footprints_per_parcel(spark: SparkSession, root: str) -> DataFrame:
     """Per parcel: footprints touching or overlapping it, and how many of them only touch."""
     parcels = _layer(spark, root, "parcels", "fid", "geometry")
     fp = _layer(spark, root, "footprints", "fid", "geometry")
-    pairs = S.intersecting_pairs(parcels, fp)
-    areas = S.pair_intersection_areas(pairs, parcels, fp)
-    counts = areas.groupBy(F.col("a_fid").alias("parcel_fid")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("area") <= F.lit(TOUCH_AREA)).alias("t"))
+    pairs = S.overlapping_pairs(parcels, fp, TOUCH_AREA)
+    counts = pairs.groupBy(F.col("a_fid").alias("parcel_fid")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("overlaps")).alias("t"))
     return parcels.select(F.col("fid").alias("parcel_fid")).join(counts, "parcel_fid", "left").select(
         "parcel_fid", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_footprints"),
         F.coalesce(F.col("t"), F.lit(0)).cast("bigint").alias("n_touch_only"))
