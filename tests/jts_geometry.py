@@ -7,7 +7,7 @@ give None, since results for them are left open.
 
 from __future__ import annotations
 
-import geometry_reference as GR
+import geometry_rules as GR
 
 
 class Jts:

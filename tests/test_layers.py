@@ -8,7 +8,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-import geometry_reference as R
+import geometry_rules as R
 from urbancarbon.operators import layers_sql as S
 from urbancarbon.plans import layers as J
 

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-import request_reference as RR
+import request_rules as RR
 from urbancarbon.operators import assessment as A
 from urbancarbon.operators import report as P
 from urbancarbon.operators import requests as R

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from jts_reference import Jts, bbox, boxes_meet
+from jts_geometry import Jts, bbox, boxes_meet
 from urbancarbon.functions import overlay as O
 from urbancarbon.plans import spatial as P
 from urbancarbon.sources.tables import read_table
