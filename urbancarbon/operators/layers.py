@@ -141,16 +141,28 @@ def tile_layer(layer: DataFrame, cell_size: float = 250.0) -> DataFrame:
              "xmin", "ymin", "xmax", "ymax")
 
 
-def invalid_geometry_report(layer: DataFrame) -> DataFrame:
-    """Per feature, the ways its stored geometry breaks polygon rules."""
-    rs = G.rings("geometry")
-    empty = G.is_empty("geometry")
-    flags = {
+def geometry_flags(geometry: str = "geometry") -> dict[str, Column]:
+    """The ways a stored geometry breaks polygon rules, as boolean columns."""
+    rs = G.rings(geometry)
+    return {
         "unclosed": F.exists(rs, G.ring_is_unclosed),
         "repeated_points": F.exists(rs, G.ring_has_repeats),
         "short_ring": F.exists(rs, lambda r: F.size(F.array_distinct(G.clean_ring(r))) < 3),
         "self_crossing": F.exists(rs, G.ring_self_crosses),
     }
+
+
+def needs_repair(geometry: str = "geometry") -> Column:
+    """A non-empty geometry that breaks at least one polygon rule."""
+    flags = geometry_flags(geometry)
+    broken = flags["unclosed"] | flags["repeated_points"] | flags["short_ring"] | flags["self_crossing"]
+    return ~G.is_empty(geometry) & F.coalesce(broken, F.lit(False))
+
+
+def invalid_geometry_report(layer: DataFrame) -> DataFrame:
+    """Per feature, the ways its stored geometry breaks polygon rules."""
+    empty = G.is_empty("geometry")
+    flags = geometry_flags("geometry")
     out = layer.select("fid", empty.alias("null_geometry"),
                        *(F.when(empty, F.lit(False)).otherwise(v).alias(k) for k, v in flags.items()))
     valid = ~(F.col("null_geometry") | F.col("unclosed") | F.col("repeated_points") | F.col("short_ring")

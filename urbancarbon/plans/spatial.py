@@ -113,10 +113,8 @@ def repair_layer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_footprints(layer: DataFrame) -> DataFrame:
-    report = L.invalid_geometry_report(layer.select("fid", "geometry")).select(
-        "fid", (~F.col("valid") & ~F.col("null_geometry")).alias("repaired"))
-    flagged = layer.join(report, "fid")
-    return S.repair(flagged, F.col("repaired"))
+    """The layer with ``repaired`` telling which rows were rebuilt; flags are computed in place, no join."""
+    return S.repair(layer.withColumn("repaired", L.needs_repair("geometry")), F.col("repaired"))
 
 
 def clip_by_zones(spark: SparkSession, root: str, zones: int = 120) -> DataFrame:
@@ -163,9 +161,7 @@ def _materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def _repair_land_use(land_use: DataFrame) -> DataFrame:
-    report = L.invalid_geometry_report(land_use.select("fid", "geometry")).select(
-        "fid", (~F.col("valid") & ~F.col("null_geometry")).alias("_fix"))
-    return S.repair(land_use.join(report, "fid"), F.col("_fix")).drop("_fix")
+    return S.repair(land_use, L.needs_repair("geometry"))
 
 
 def clean_layers(footprints: DataFrame, parcels: DataFrame, land_use: DataFrame, boundary: DataFrame,
