@@ -179,3 +179,15 @@ def test_report_totals_count_each_part(spark):
     assert net["7"].total_lca_emissions == 12.0
     doc = P.emissions_json(res).collect()[0]
     assert list(json.loads(doc.emissions)[0]) == A.METRICS
+
+
+def test_request_totals_add_up(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    per_building = Q.assess_buildings(spark, root).collect()
+    totals = {r.request_id: r for r in Q.request_emission_totals(spark, root).collect()}
+    for rid, t in totals.items():
+        mine = [b for b in per_building if b.request_id == rid]
+        assert t.n_buildings == len(mine)
+        assert t.n_failed == sum(1 for b in mine if b.reason is not None)
+        for m in A.METRICS:
+            assert t[m] == pytest.approx(sum(b[m] for b in mine if b[m] is not None), rel=1e-9, abs=1e-9)

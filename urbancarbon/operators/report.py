@@ -78,3 +78,19 @@ def emissions_json(results: DataFrame) -> DataFrame:
     return grouped.select(
         "request_id", F.size("b").cast("bigint").alias("n_buildings"),
         F.to_json(F.transform("b", lambda x: x["m"]), {"ignoreNullFields": "false"}).alias("emissions"))
+
+
+def request_totals(results: DataFrame) -> DataFrame:
+    """Per request: buildings assessed, buildings whose lookups failed (by reason) and the six figures summed.
+
+    Failed buildings add nothing to the sums; ``n_failed`` and ``reasons`` say how
+    much of the request the sums cover.  A grouped sum, combined per partition
+    before the shuffle on ``request_id``.
+    """
+    failed = F.col("reason").isNotNull()
+    return results.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("n_buildings"),
+        F.count_if(failed).alias("n_failed"),
+        F.array_sort(F.collect_set("reason")).alias("reasons"),
+        *(F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in METRICS),
+    )

@@ -177,6 +177,12 @@ def emissions_report(spark: SparkSession, root: str, totals: str = "doubled",
     return P.emissions_report(_request_results(spark, root, True, params), totals)
 
 
+def request_emission_totals(spark: SparkSession, root: str,
+                            params: A.AssessmentParameters = A.DEFAULT_PARAMETERS) -> DataFrame:
+    """Per accepted request: its buildings, how many failed a catalogue lookup and why, and the summed figures."""
+    return P.request_totals(_request_results(spark, root, False, params))
+
+
 def write_report_csv(report: DataFrame, output: str) -> str:
     """Write each request's report as CSV with a header in its own folder ``request_id=<id>``.
 
