@@ -9,7 +9,7 @@ from ..functions import geometry as G
 from ..functions.text import numeric_text
 from ..operators import layers as L
 from ..operators import spatial as S
-from ..session import run_dir, spread
+from ..session import python_partitions, run_dir, spread
 from ..sources.tables import read_table
 from ..sources.writers import write_parquet
 
@@ -135,7 +135,8 @@ def cut_by_zones(parcels: DataFrame, footprints: DataFrame, zones: int) -> DataF
     bp, bf = S.with_bounds(parcels), S.with_bounds(fz.select("fid", "geometry", "zone"))
     cell = S.choose_cell_size(footprints)
     pairs = S.candidate_pairs(bp.select("fid", "geometry", "xmin", "ymin", "xmax", "ymax"), bf, cell)
-    groups = pairs.groupBy("a_fid", F.col("b_zone").alias("zone")).agg(
+    groups = pairs.repartition(python_partitions(parcels.sparkSession), "a_fid", "b_zone").groupBy(
+        "a_fid", F.col("b_zone").alias("zone")).agg(
         F.first("a_geometry").alias("g"), F.collect_list("b_geometry").alias("clips"))
     cut = groups.select(F.col("a_fid").alias("fid"), "zone", S.overlay_udf(F.col("g"), F.col("clips")).alias("r"))
     cut = cut.where(F.col("r.area") > 0).select("fid", "zone", F.col("r.geometry").alias("geometry"),

@@ -59,3 +59,13 @@ def spread(df, min_partitions: int | None = None):
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def python_partitions(spark: SparkSession) -> int:
+    """Partitions for a stage whose rows go through a Python UDF one by one.
+
+    Adaptive execution merges small shuffle partitions by byte size, which would
+    put a few megabytes of geometry, each row costly in Python, into one task; an
+    explicit count keeps such a stage spread over the cluster.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
