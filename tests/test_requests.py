@@ -191,3 +191,14 @@ def test_request_totals_add_up(spark, data_dir):
         assert t.n_failed == sum(1 for b in mine if b.reason is not None)
         for m in A.METRICS:
             assert t[m] == pytest.approx(sum(b[m] for b in mine if b[m] is not None), rel=1e-9, abs=1e-9)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_reject_and_ingest_match_duckdb(spark, data_dir, which):
+    from conftest import assert_matches_sql
+    from urbancarbon.operators import requests_sql
+
+    root = os.path.join(data_dir, which)
+    assert_matches_sql(Q.reject_requests(spark, root), root, requests_sql.REJECT_REQUESTS_SQL)
+    assert_matches_sql(Q.ingest_requests(spark, root), root, requests_sql.INGEST_REQUESTS_SQL)
+    assert_matches_sql(Q.request_archetypes(spark, root), root, requests_sql.REQUEST_ARCHETYPES_SQL)
