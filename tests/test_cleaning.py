@@ -71,6 +71,9 @@ def test_clean_district_stays_inside_the_district(spark, root):
     grown = boundary.buffer(1e-6)
     for r in rows:
         assert r.zone == 0 and r.area >= 15.0
+        polys = ["(" + ", ".join("(" + ", ".join(f"{x!r} {y!r}" for x, y in ring) + ")" for ring in part) + ")"
+                 for part in r.geometry]
+        assert jts.reader.read("MULTIPOLYGON (" + ", ".join(polys) + ")").isValid(), r.parcel_fid
         for part in r.geometry:
             for ring in part:
                 for x, y in ring:

@@ -267,6 +267,27 @@ def _chain(segs: list[tuple]) -> list[list]:
     return rings
 
 
+def _split_pinches(ring: list) -> list[list]:
+    """Split a ring that passes twice through a point into loops that each pass once.
+
+    Where the set touches itself at a point, the outline walk can join two loops
+    there; apart they are a shell and a hole (or two shells) touching at that point.
+    """
+    loops, stack, seen = [], [], {}
+    for p in ring:
+        if p in seen:
+            i = seen[p]
+            loops.append(stack[i:])
+            for q in stack[i + 1:]:
+                seen.pop(q, None)
+            stack = stack[:i + 1]
+        else:
+            seen[p] = len(stack)
+            stack.append(p)
+    loops.append(stack)
+    return [r for r in loops if len(r) >= 3]
+
+
 def _drop_straight(ring: list) -> list:
     out = []
     n = len(ring)
@@ -284,7 +305,7 @@ def outline(traps) -> list:
         segs.append(((x0, lo0), (x1, lo1)))
         segs.append(((x1, hi1), (x0, hi0)))
     segs = [s for s in segs if s[0] != s[1]]
-    rings = [_drop_straight(r) for r in _chain(segs)]
+    rings = [_drop_straight(loop) for r in _chain(segs) for loop in _split_pinches(r)]
     shells, holes = [], []
     for r in rings:
         a = _signed_area(r)
