@@ -120,3 +120,56 @@ def test_clip_layer_matches_jts(spark, root):
             assert got[f].geometry and jts.geometry(got[f].geometry).isValid()
         checked += len(expected)
     assert checked > 0
+
+
+def test_clip_by_zones_matches_jts(spark, root):
+    """Each piece is its parcel cut by the union of the footprints of one id range."""
+    from urbancarbon.operators import layers as L
+
+    jts = Jts(spark)
+    zones = 7
+    fp = read_table(spark, root, "footprints")
+    zone_of = {r.fid: r.zone for r in L.split_layer(fp.select("fid"), zones).collect()}
+    fgeo = {f: (jts.geometry(g), bbox(g), g) for f, g in _rows(spark, root, "footprints", "fid", "geometry")}
+    pieces = {(r.fid, r.zone): r.area for r in P.cut_by_zones(
+        read_table(spark, root, "parcels").select("fid", "geometry"), fp.select("fid", "geometry"), zones).collect()}
+    checked = 0
+    for p, g in _rows(spark, root, "parcels", "fid", "geometry"):
+        pg, pb = jts.geometry(g), bbox(g)
+        if pb is None:
+            assert not any(k[0] == p for k in pieces)
+            continue
+        near = [(f, v) for f, v in fgeo.items() if v[1] is not None and boxes_meet(pb, v[1])]
+        if pg is None or any(v[0] is None for _, v in near):
+            continue
+        for z in range(zones):
+            members = [v[0] for f, v in near if zone_of[f] == z]
+            u = jts.union(members)
+            want = 0.0 if u is None else pg.intersection(u).getArea()
+            got = pieces.get((p, z), 0.0)
+            assert got == pytest.approx(want, rel=1e-7, abs=1e-6), (p, z)
+            checked += want > 0
+    assert checked > 0
+
+
+def test_district_and_land_use_stock_match_jts(spark, root):
+    jts = Jts(spark)
+    fp = _rows(spark, root, "footprints", "fid", "geometry")
+    districts = _rows(spark, root, "districts", "zone_id", "geometry")
+    want, open_f, open_d = _pairs_by_jts(jts, fp, districts)
+    got = {r.zone_id: r for r in P.district_building_stock(spark, root).collect()}
+    assert set(got) == {z for z, _ in districts}
+    open_boxes = [bbox(g) for f, g in fp if f in open_f]
+    for z, g in districts:
+        if z in open_d or any(boxes_meet(bbox(g), b) for b in open_boxes):
+            continue
+        assert got[z].n_buildings == sum(1 for _, d in want if d == z), z
+    lu = _rows(spark, root, "land_use", "fid", "geometry")
+    pairs, open_f, open_l = _pairs_by_jts(jts, fp, lu)
+    if not open_f and not open_l:
+        labels = {f: r for f, r in _rows(spark, root, "land_use", "fid", "land_use")}
+        stock = {r.land_use: r.n_buildings for r in P.land_use_building_stock(spark, root).collect()}
+        expected = {}
+        for a, b in pairs:
+            expected.setdefault(labels[b], set()).add(a)
+        assert stock == {k: len(v) for k, v in expected.items()}
