@@ -84,25 +84,34 @@ def _crossing_xs(e: np.ndarray) -> np.ndarray:
         return (x1 + t * (x2 - x1))[ok]
 
 
-def _at(e: np.ndarray, x: float) -> np.ndarray:
-    """y of non-vertical edges ``e`` at ``x``, exact at their end points."""
-    x1, y1, x2, y2 = e[:, 0], e[:, 1], e[:, 2], e[:, 3]
-    y = y1 + (x - x1) * (y2 - y1) / (x2 - x1)
-    y = np.where(x == x1, y1, y)
-    return np.where(x == x2, y2, y)
-
-
-def _part_intervals(e: np.ndarray, xm: float) -> list[tuple]:
-    """Even-odd intervals (lo, hi, lo edge row, hi edge row) of one part at ``xm``."""
-    if len(e) == 0:
-        return []
-    active = np.flatnonzero((np.minimum(e[:, 0], e[:, 2]) < xm) & (np.maximum(e[:, 0], e[:, 2]) > xm))
-    if len(active) < 2:
-        return []
-    ys = _at(e[active], xm)
-    order = np.argsort(ys, kind="stable")
-    ys, rows = ys[order], e[active][order]
-    return [(ys[i], ys[i + 1], rows[i], rows[i + 1]) for i in range(0, len(ys) - 1, 2)]
+# Largest edges x slabs block evaluated at once, to bound memory for polygons with many vertices.
+BLOCK = 1 << 20
+
+
+def _intervals_by_slab(e: np.ndarray, xms: np.ndarray) -> list[list[tuple]]:
+    """Per sample point of ``xms``, the even-odd intervals of one part: (lo, hi, lo edge, hi edge).
+
+    All slabs are evaluated in a few array operations rather than one small
+    operation per slab.
+    """
+    out: list[list[tuple]] = [[] for _ in range(len(xms))]
+    if len(e) < 2 or len(xms) == 0:
+        return out
+    x1, y1, x2, y2 = (e[:, k:k + 1] for k in range(4))
+    step = max(1, BLOCK // len(e))
+    for start in range(0, len(xms), step):
+        X = xms[None, start:start + step]
+        active = (np.minimum(x1, x2) < X) & (np.maximum(x1, x2) > X)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            ys = np.where(active, y1 + (X - x1) * (y2 - y1) / (x2 - x1), np.inf)
+        order = np.argsort(ys, axis=0, kind="stable")
+        ys = np.take_along_axis(ys, order, axis=0)
+        counts = active.sum(axis=0)
+        for j in np.flatnonzero(counts >= 2):
+            c = int(counts[j])
+            col, rows = ys[:c, j].tolist(), e[order[:c, j]]
+            out[start + j] = [(col[i], col[i + 1], rows[i], rows[i + 1]) for i in range(0, c - 1, 2)]
+    return out
 
 
 def _union(intervals: list[tuple]) -> list[tuple]:
@@ -131,7 +140,13 @@ def _intersect(a: list[tuple], b: list[tuple]) -> list[tuple]:
 
 
 def _y(edge: np.ndarray, x: float) -> float:
-    return float(_at(edge[None, :], x)[0])
+    """y of one non-vertical edge at ``x``, exact at its end points (scalar arithmetic)."""
+    x1, y1, x2, y2 = edge.tolist()
+    if x == x1:
+        return y1
+    if x == x2:
+        return y2
+    return y1 + (x - x1) * (y2 - y1) / (x2 - x1)
 
 
 def trapezoids(subject, clips=None, window=None):
@@ -173,15 +188,17 @@ def trapezoids(subject, clips=None, window=None):
     xs = np.concatenate([near[:, 0], near[:, 2], _crossing_xs(near), [xlo, xhi]])
     xs = np.unique(xs[(xs >= xlo) & (xs <= xhi)])
     area, traps = 0.0, []
-    for x0, x1 in zip(xs[:-1], xs[1:]):
-        # Which edges bound the set does not change inside a slab, so any inner point shows
-        # them; the area then comes from their ends (a trapezoid).  Not the midpoint: vertices
-        # of edges away from the box are no slab ends, and a midpoint of decimal coordinates
-        # often lands exactly on one.
-        xm = x0 + (x1 - x0) * SAMPLE_AT
-        cur = _union([iv for e in s_edges for iv in _part_intervals(e, xm)])
-        if c_edges is not None:
-            cur = _intersect(cur, _union([iv for e in c_edges for iv in _part_intervals(e, xm)]))
+    # Which edges bound the set does not change inside a slab, so any inner point shows them;
+    # the area then comes from their ends (a trapezoid).  Not the midpoint: vertices of edges
+    # away from the box are no slab ends, and a midpoint of decimal coordinates often lands
+    # exactly on one.
+    xms = xs[:-1] + (xs[1:] - xs[:-1]) * SAMPLE_AT
+    s_iv = [_intervals_by_slab(e, xms) for e in s_edges]
+    c_iv = None if c_edges is None else [_intervals_by_slab(e, xms) for e in c_edges]
+    for j, (x0, x1) in enumerate(zip(xs[:-1].tolist(), xs[1:].tolist())):
+        cur = _union([iv for part in s_iv for iv in part[j]])
+        if c_iv is not None:
+            cur = _intersect(cur, _union([iv for part in c_iv for iv in part[j]]))
         if box is not None:
             cur = _intersect(cur, box)
         for lo, hi, le, he in cur:
