@@ -67,3 +67,20 @@ def test_prefix_rules(spark):
     assert got["h2x"].census_units == 0.0 and got["h2x"].census_area is None
     # 1.75 / 3.5 = 0.5 rounds half to even: 0 floors
     assert got[""].area_by_height == 0.0 and got[""].area_by_floors == 2.0
+
+
+def test_align_to_codes_and_census_for_codes(spark):
+    from urbancarbon.operators import census as C
+
+    summary = spark.createDataFrame([("H2X", 3, 10.5), ("H2Y", 1, 2.0)], "code string, n bigint, area double")
+    codes = spark.createDataFrame([("H2X",), ("H3A",), ("H3A",)], "code string")
+    got = {r.code: (r.n, r.area) for r in C.align_to_codes(summary, codes).collect()}
+    assert got == {"H2X": (3, 10.5), "H3A": (0, 0.0)}
+    # Made-up census rows for two codes.
+    census = spark.createDataFrame(
+        [("H2X", "Total - Private households by household size - 100% data", 4.0),
+         ("H2X", "Single-detached house", 2.0)], "ALT_GEO_CODE string, CHARACTERISTIC_NAME string, "
+                                                 "C1_COUNT_TOTAL double")
+    rows = {r.code: (r.units, r.area) for r in C.census_for_codes(codes, census).collect()}
+    assert rows["H2X"][0] == 4.0 and rows["H2X"][1] == pytest.approx(320.0)
+    assert rows["H3A"] == (0.0, None)

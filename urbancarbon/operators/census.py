@@ -366,3 +366,22 @@ def top_postal_codes(footprints: DataFrame, code: str = "CODE_POSTA", k: int = 2
     top = counts.orderBy(F.desc("n"), F.asc("code")).limit(k)
     return top.select("code", "n", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("code")))
                       .cast("int").alias("rank"))
+
+
+def align_to_codes(summary: DataFrame, codes: DataFrame, count_col: str = "n", area_col: str = "area") -> DataFrame:
+    """A per-code summary restricted to the listed ``codes``; a listed code without a row gets 0 and 0.0.
+
+    ``codes`` is a small table with a ``code`` column, so the join keeps the
+    summary's partitioning and only the code list moves.
+    """
+    listed = codes.select("code").distinct()
+    return listed.join(summary, "code", "left").select(
+        "code", F.coalesce(F.col(count_col), F.lit(0)).cast("bigint").alias(count_col),
+        F.coalesce(F.col(area_col), F.lit(0.0)).alias(area_col))
+
+
+def census_for_codes(codes: DataFrame, census: DataFrame, config: CensusAreaConfig = CensusAreaConfig()) -> DataFrame:
+    """Census units and floor area for the listed codes: units 0 and area NULL for a code without census rows."""
+    c = census_units_area(census, config)
+    return codes.select("code").distinct().join(c, "code", "left").select(
+        "code", F.coalesce(F.col("units"), F.lit(0.0)).alias("units"), F.col("area").alias("area"))
