@@ -7,8 +7,9 @@ return documents with the same columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from urbancarbon.llm import quality, simhash
+from urbancarbon.llm import bpe, mixing, passages, quality, simhash
 from urbancarbon.llm.workspace import Workspace
 from urbancarbon.sources.tables import read_table
 
@@ -24,9 +25,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return simhash.keep_one_of_each(docs, simhash.simhash_groups(docs))
 
 
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages that the corpus repeats out of the texts."""
+    return passages.without_passages(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat and thin documents until the sources have their target weights."""
+    return mixing.mixed_documents(docs)
+
+
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Turn the texts into token ids and check that they decode to the same texts."""
+    return bpe.encode_documents(docs)
+
+
 STAGES = [
     ("quality rules", drop_low_quality),
     ("near-duplicates", drop_near_duplicates),
+    ("repeated passages", drop_repeated_passages),
+    ("source mixture", mix_sources),
+    ("token ids", encode),
 ]
 
 

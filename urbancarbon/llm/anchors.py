@@ -67,7 +67,7 @@ def distinct_texts(scanned: DataFrame) -> DataFrame:
     return scanned.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("doc_id"), (F.count("*") > 1).alias("copied"))
 
 
-def shared_anchors(scanned: DataFrame, texts: DataFrame) -> DataFrame:
+def shared_anchors(scanned: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
     """Per distinct text that has some, the ``anchors`` that occur again in it or in another text.
 
     Copies of a text do not count as others.  Counting combines equal hashes before the shuffle, and the join that
@@ -77,7 +77,8 @@ def shared_anchors(scanned: DataFrame, texts: DataFrame) -> DataFrame:
         scanned.where("size(anchors) > 0").join(texts, ["key_a", "key_b", "doc_id"])
         .select("doc_id", "key_a", "copied", F.explode("anchors").alias("anchor"))
     )
-    again = rows.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written first: the join then deals out both sides itself, and Spark can split the partition of a hot anchor.
+    again = work.save(rows.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     return rows.join(again, "anchor").groupBy("doc_id", "key_a").agg(F.first("copied").alias("copied"), F.collect_set("anchor").alias("anchors"))
 
 

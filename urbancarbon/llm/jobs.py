@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from urbancarbon.llm import passages, quality, simhash
+from urbancarbon.llm import bpe, mixing, passages, quality, simhash
 from urbancarbon.sources.tables import read_table
 
 
@@ -23,3 +24,14 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document lies in passages that the corpus repeats, and a digest of the rest."""
     return passages.passage_digests(read_table(spark, root, "documents"))
+
+
+def mixture(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document the mixture takes, beside its source's size and target."""
+    mixed = mixing.mix_sources(read_table(spark, root, "documents").select("doc_id", "source", "text"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of what they decode to."""
+    return bpe.token_digests(read_table(spark, root, "documents"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -84,7 +85,7 @@ def repeated_windows(documents: DataFrame, work: Workspace, window: int = WINDOW
     short = (window + 1) // 2
     scanned = work.save(_scan(documents, window, short))
     texts = work.save(distinct_texts(scanned))
-    shared = candidate_texts(documents, shared_anchors(scanned, texts), work)
+    shared = candidate_texts(documents, shared_anchors(scanned, texts, work), work)
     windows = work.save(_extend(shared, window, short))
     again = windows.groupBy("window").agg(F.sum(F.when(F.col("copied"), 2).otherwise(1)).alias("n")).where("n > 1").select("window")
     starts = windows.where("not copied").join(again, "window").groupBy("no").agg(F.collect_list("start").alias("starts"))
@@ -125,3 +126,31 @@ def passage_digests(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
         F.when(whole, F.col("n_words")).otherwise(F.coalesce("gone", F.lit(0))).cast("long").alias("n_removed"),
         F.when(whole, F.lit(_digest([]))).otherwise(F.coalesce("kept", "digest")).alias("kept_sha256"),
     ))
+
+
+def without_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """The documents without the words that lie in repeated windows; other columns stay as they are.
+
+    White space after a removed word goes with it, and the rest of the text is unchanged.  A document that is repeated
+    throughout stays with an empty text.
+    """
+    word = re.compile(r"[^\x20\x09-\x0D]+")
+
+    def shorten(text: str, starts: np.ndarray) -> str:
+        at = [match.start() for match in word.finditer(text)]
+        removed = _removed(len(at), starts, window).tolist()
+        return text[: at[0]] + "".join(text[a:b] for a, b, gone in zip(at, [*at[1:], len(text)], removed, strict=True) if not gone)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [shorten(t.as_py(), s.values.to_numpy()) for t, s in zip(batch.column("text"), batch.column("starts"), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key_a"), pa.array(texts, pa.string())], ["_id", "_key", "_text"])
+
+    work = Workspace(documents.sparkSession, "passages")
+    told, found = repeated_windows(documents, work, window)
+    changed = found.select("doc_id", "key_a", "text", "starts").mapInArrow(cut, "_id long, _key long, _text string")
+    copied = told.where(F.col("copied") & (F.col("n_words") >= window)).select("doc_id", "key_a", F.lit("")).distinct()
+    changed = changed.union(copied)
+    columns = [F.coalesce("_text", "text").alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns]
+    same = (known_id() == F.col("_id")) & (text_key()[0] == F.col("_key"))
+    return work.result(documents.join(changed, same, "left").select(*columns))
