@@ -68,7 +68,7 @@ def distinct_texts(scanned: DataFrame) -> DataFrame:
 
 
 def shared_anchors(scanned: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
-    """Per distinct text that has some, the ``anchors`` that occur again in it or in another text.
+    """Per distinct text that has some, the ``anchors`` that occur again in it or in another text, and how often each does.
 
     Copies of a text do not count as others.  Counting combines equal hashes before the shuffle, and the join that
     follows has one row per hash on one side, so a passage that very many texts share makes no pairs.
@@ -78,8 +78,8 @@ def shared_anchors(scanned: DataFrame, texts: DataFrame, work: Workspace) -> Dat
         .select("doc_id", "key_a", "copied", F.explode("anchors").alias("anchor"))
     )
     # Written first: the join then deals out both sides itself, and Spark can split the partition of a hot anchor.
-    again = work.save(rows.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
-    return rows.join(again, "anchor").groupBy("doc_id", "key_a").agg(F.first("copied").alias("copied"), F.collect_set("anchor").alias("anchors"))
+    again = work.save(rows.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
+    return rows.join(again, "anchor").groupBy("doc_id", "key_a").agg(F.first("copied").alias("copied"), F.collect_set(F.struct("anchor", "n")).alias("anchors"))
 
 
 def candidate_texts(documents: DataFrame, shared: DataFrame, work: Workspace) -> DataFrame:

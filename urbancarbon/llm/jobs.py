@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbancarbon.llm import bpe, mixing, passages, quality, simhash
+from urbancarbon.llm import bpe, bytespans, language, maintext, mixing, passages, quality, simhash, vectors, warc
 from urbancarbon.sources.tables import read_table
 
 
@@ -35,3 +35,29 @@ def mixture(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of what they decode to."""
     return bpe.token_digests(read_table(spark, root, "documents"))
+
+
+def main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every page."""
+    return maintext.extract_main_text(read_table(spark, root, "pages"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones that are not held out."""
+    documents = read_table(spark, root, "documents")
+    return language.identify_languages(documents, *language.learn_languages(documents.where(~language.held_out())))
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """What the records say after all pages were written to web archives and read back."""
+    return warc.archive_pages(read_table(spark, root, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def close_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of nearly equal embeddings with the same label."""
+    return vectors.close_vectors(read_table(spark, root, "embeddings"))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes of every document lie in byte strings that the corpus repeats, and a digest of the rest."""
+    return bytespans.string_digests(read_table(spark, root, "documents"))

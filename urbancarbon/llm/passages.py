@@ -72,7 +72,7 @@ def _extend(texts: DataFrame, window: int, short: int) -> DataFrame:
                     pa.array((at - first[owner]).astype(np.int32)), pa.array(mix(window_hashes(hashes, window))[at].view(np.int64)),
                 ], ["no", "copied", "start", "window"])
 
-    return texts.select("no", "copied", "anchors", "text").mapInArrow(extend, "no long, copied boolean, start int, window long")
+    return texts.select("no", "copied", F.col("anchors.anchor").alias("anchors"), "text").mapInArrow(extend, "no long, copied boolean, start int, window long")
 
 
 def repeated_windows(documents: DataFrame, work: Workspace, window: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame]:
