@@ -31,7 +31,7 @@ def targets(sizes: Sequence[int], weights: Sequence[float], total: float, most:
 
 def mix_sources(documents: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,
                 most_copies: float = MOST_COPIES, seed: int = SEED) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``copies`` to every document.
+    """Add ``size``, ``source_size``, ``target`` and ``copies`` to every document, in place of columns so named.
 
     ``size`` counts the words of the text, and a null text has none.  Sources in code point order, null last, get the
     weights in turn and together ``total_share`` of all words.  A source's repetition rate is its target over its
@@ -39,7 +39,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = WEIGHTS, total_
     and the seed, so reruns agree.  A source without words has the target 0 and gives nothing.
     """
     spark = documents.sparkSession
-    measured = documents.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    measured = documents.drop("source_size", "target", "copies").withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
     # One row per source: these are the entries of the weight table, not data that grows with the documents.
     found = measured.groupBy("source").agg(F.sum("size").alias("n")).orderBy(F.col("source").asc_nulls_last()).collect()
     sizes = [row["n"] for row in found]
@@ -49,7 +49,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = WEIGHTS, total_
     rate = F.least(F.try_divide("target", "source_size"), F.lit(most_copies))
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
     copies = F.coalesce(F.floor(rate) + (chance < rate - F.floor(rate)).cast("int"), F.lit(0))
-    return measured.join(table, measured["source"].eqNullSafe(table["_source"])).drop("_source").withColumn("copies", copies.cast("int"))
+    return measured.join(table, measured["source"].eqNullSafe(table["_source"])).drop(table["_source"]).withColumn("copies", copies.cast("int"))
 
 
 def mixed_documents(documents: DataFrame, **settings) -> DataFrame:

@@ -151,6 +151,7 @@ def without_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     changed = found.select("doc_id", "key_a", "text", "starts").mapInArrow(cut, "_id long, _key long, _text string")
     copied = told.where(F.col("copied") & (F.col("n_words") >= window)).select("doc_id", "key_a", F.lit("")).distinct()
     changed = changed.union(copied)
-    columns = [F.coalesce("_text", "text").alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns]
-    same = (known_id() == F.col("_id")) & (text_key()[0] == F.col("_key"))
+    own = {c: documents[f"`{c}`"] for c in documents.columns}
+    columns = [F.coalesce(changed["_text"], own[c]).alias(c) if c == "text" else own[c] for c in own]
+    same = (known_id() == changed["_id"]) & (text_key()[0] == changed["_key"])
     return work.result(documents.join(changed, same, "left").select(*columns))

@@ -107,8 +107,8 @@ def keep_one_of_each(documents: DataFrame, groups: DataFrame) -> DataFrame:
 
     Where an id occurs on several rows, one of them stays.
     """
-    columns = [F.col(f"`{c}`") for c in documents.columns]
+    columns = [documents[f"`{c}`"] for c in documents.columns]
     kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("_rows"))
     found = documents.join(kept, "doc_id")
-    repeated = found.where("_rows > 1").dropDuplicates(["doc_id"])
-    return found.where("_rows = 1").union(repeated).select(*columns).union(documents.where("doc_id is null").select(*columns))
+    repeated = found.where(kept["_rows"] > 1).select(*columns).dropDuplicates(["doc_id"])
+    return found.where(kept["_rows"] == 1).select(*columns).union(repeated).union(documents.where("doc_id is null"))

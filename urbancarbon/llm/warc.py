@@ -187,7 +187,7 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     Of pages with equal payloads of at least ``LEAST_REVISIT`` bytes, the one with the largest id is stored and the
     others refer to it.  A null page has an empty payload.
     """
-    work = Workspace(pages.sparkSession, "warc")
+    work, pages = Workspace(pages.sparkSession, "warc"), pages.select("page_id", "url", "html")
     known = work.save(revisits(pages)).withColumnsRenamed({"page_id": "_id", "digest": "_digest"})
     same = (pages["page_id"] == known["_id"]) & (F.sha1(pages["html"].cast("binary")) == known["_digest"])
     records = pages.join(known, same, "left").select("page_id", "url", F.col("html").alias("payload"), "refers_to")
