@@ -9,7 +9,7 @@ import pytest
 from urbancarbon.operators import catalogue_sql as S
 from urbancarbon.plans import catalogues as K
 
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 
 CASES = [
     (K.archetype_constructions, S.ARCHETYPE_CONSTRUCTIONS_SQL),

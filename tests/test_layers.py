@@ -12,7 +12,7 @@ import geometry_rules as R
 from urbancarbon.operators import layers_sql as S
 from urbancarbon.plans import layers as J
 
-from conftest import assert_matches_sql, assert_same_rows
+from table_checks import assert_matches_sql, assert_same_rows
 
 SQL_CASES = [
     (J.construction_period, S.CONSTRUCTION_PERIOD_SQL),

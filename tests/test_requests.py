@@ -195,10 +195,83 @@ def test_request_totals_add_up(spark, data_dir):
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_reject_and_ingest_match_duckdb(spark, data_dir, which):
-    from conftest import assert_matches_sql
+    from table_checks import assert_matches_sql
     from urbancarbon.operators import requests_sql
 
     root = os.path.join(data_dir, which)
     assert_matches_sql(Q.reject_requests(spark, root), root, requests_sql.REJECT_REQUESTS_SQL)
     assert_matches_sql(Q.ingest_requests(spark, root), root, requests_sql.INGEST_REQUESTS_SQL)
     assert_matches_sql(Q.request_archetypes(spark, root), root, requests_sql.REQUEST_ARCHETYPES_SQL)
+
+
+FEATURE = ('{"type":"Feature","id":1,"geometry":{"type":"Polygon","coordinates":[[[1.5,2],[3,4]]]},"properties":'
+           '{"name":"a","address":"b","function":"c","height":"3","year_of_construction":2000}}')
+BODY = '{"type":"FeatureCollection","features":[%s]}'
+
+
+def _requests(spark, payloads):
+    """Made-up requests, one per payload."""
+    return spark.createDataFrame([(i, None, p) for i, p in enumerate(payloads)],
+                                 "request_id long, export_format string, payload string")
+
+
+def test_text_after_the_json_value_is_refused(spark):
+    whole = BODY % FEATURE
+    refused = [whole + ' {"a":1}', whole + "}", whole + " junk}", whole + " ", "123 abc", "", whole[:-3],
+               '1,"x"],[1', whole.replace('"a"', "'a'"), whole.replace("1.5", "NaN")]
+    accepted = [whole, f" \n{whole}\t", "﻿" + whole, BODY % ""]
+    stages = {r.request_id: r.stage for r in R.parse_requests(_requests(spark, refused + accepted)).collect()}
+    assert [stages[i] for i in range(len(stages))] == ["parse"] * len(refused) + [None] * len(accepted)
+
+
+def test_a_payload_of_150_megabytes_is_accepted(spark):
+    n = 850_000
+    row = R.parse_requests(_requests(spark, [BODY % ",".join([FEATURE] * n)])).selectExpr(
+        "stage", "size(features) AS n", "length(payload) AS size").first()
+    assert row.size > 150_000_000 and (row.stage, row.n) == (None, n)
+
+
+def test_every_broken_field_is_listed(spark):
+    from urbancarbon.operators.request_errors import request_field_errors
+
+    bad = json.loads(FEATURE)
+    bad["id"], bad["extra"], bad["geometry"]["coordinates"] = "1", 1, [[1]]
+    del bad["properties"]["name"]
+    bad["properties"]["height"] = None
+    payload = json.dumps({"type": 1, "features": [json.loads(FEATURE), bad, 5]})
+    rows = request_field_errors(_requests(spark, [payload, "[]", BODY % FEATURE])).collect()
+    assert sorted(map(tuple, rows)) == [
+        (0, "features.1.extra", "unknown"), (0, "features.1.geometry.coordinates", "type"), (0, "features.1.id", "type"),
+        (0, "features.1.properties.height", "type"), (0, "features.1.properties.name", "missing"), (0, "features.2", "type"),
+        (0, "type", "type"), (1, "", "type")]
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_field_errors_cover_exactly_the_refused_requests(spark, data_dir, which):
+    root = os.path.join(data_dir, which)
+    refused = {r.request_id for r in Q.reject_requests(spark, root).where("stage = 'schema'").collect()}
+    assert refused and {r.request_id for r in Q.request_field_errors(spark, root).collect()} == refused
+
+
+def test_requests_without_buildings_stay_in_the_results(spark, sf001):
+    parsed = Q.parsed_requests(spark, sf001).where("stage IS NULL")
+    empty = {r.request_id for r in parsed.where("size(features) = 0").collect()}
+    written = {r.request_id: r.emissions for r in Q.write_emissions_json(spark, sf001).collect()}
+    totals = {r.request_id: r for r in Q.request_emission_totals(spark, sf001).collect()}
+    assert empty and len(written) == len(totals) == parsed.count()
+    assert all(written[i] == "[]" and totals[i].n_buildings == 0 and totals[i].reasons == [] for i in empty)
+
+
+def test_saved_results_count_only_for_the_same_parameters(spark, sf0001, scratch_dir):
+    store = os.path.join(scratch_dir, "store")
+    plain = A.DEFAULT_PARAMETERS
+    glassy = A.AssessmentParameters(window_ratios=A.WindowRatios(wall=0.8, roof=0.0))
+
+    def run(params):
+        rows = Q.assess_incremental(spark, sf0001, store, params).collect()
+        return {r.status for r in rows}, sum(r.opening_embodied_emissions or 0 for r in rows), len(rows)
+
+    first, changed, again = run(plain), run(glassy), run(plain)
+    assert "new" in first[0] and "new" in changed[0] and again[0] == {"reused"}
+    assert changed[1] > 1.5 * first[1] > 0 and again[1] == pytest.approx(first[1])
+    assert first[2] == changed[2] == again[2]

@@ -83,3 +83,19 @@ def test_comparison_stream_equals_batch_table(spark, data_dir, scratch_dir):
     land(3)
     SC.run_comparison_stream(spark, landing, census, f"{out}/cmp", ck, footprints.schema, files_per_batch=1)
     _same(spark.read.parquet(f"{out}/cmp"), V.comparison_table(spark, root))
+
+
+def test_tables_of_part_files_give_the_same_rows(spark, sf0001, scratch_dir):
+    """The same tables as one file each and as folders of several parts."""
+    from urbancarbon.plans.layers import merge_layers
+    from urbancarbon.streaming.comparison import comparison_stream
+    from urbancarbon.streaming.requests import assess_stream, request_ingest_stream
+
+    tables = ("footprints", "parcels", "land_use", "census", "requests", "use_mapping", "archetypes", "constructions",
+              "materials", "glazing")
+    for name in tables:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (merge_layers, request_ingest_stream, comparison_stream, assess_stream):
+        one, parts = (job(spark, root).drop("status") for root in (sf0001, scratch_dir))
+        assert one.count() > 0
+        assert sorted(map(repr, one.collect())) == sorted(map(repr, parts.collect())), job.__name__

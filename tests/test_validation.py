@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from urbancarbon.operators import census as C
 from urbancarbon.operators import census_sql as S
 from urbancarbon.plans import validation as V
 
-from conftest import assert_matches_sql, assert_same_rows
+from table_checks import assert_matches_sql, assert_same_rows
 
 CASES = [
     (V.district_codes, S.DISTRICT_CODES_SQL),
@@ -84,3 +85,38 @@ def test_align_to_codes_and_census_for_codes(spark):
     rows = {r.code: (r.units, r.area) for r in C.census_for_codes(codes, census).collect()}
     assert rows["H2X"][0] == 4.0 and rows["H2X"][1] == pytest.approx(320.0)
     assert rows["H3A"] == (0.0, None)
+
+
+def _small_city(spark):
+    """A made-up city: footprints of two prefixes and a census that knows one of them."""
+    footprints = spark.createDataFrame(
+        [(1, "H1A 1A1", "Logement", "2", "7", "100"), (2, "H1A1A2", "Logement", None, "8.75", "10"),
+         (3, "H1A 1A1", "Commerce", "9", "9", "900"), (4, "H1B 1A1", "Logement", "NaN", "?", "50"),
+         (5, "H1A 1A1", "Logement", "1", None, "n/a")],
+        "fid long, CODE_POSTA string, function string, NBR_ETAGE string, height string, total_area string")
+    census = spark.createDataFrame(
+        [("H1A", "Row house", 2.0), ("H1A", "Movable dwelling", 1.0), ("H1A", C.HOUSEHOLDS_LABEL, 4.0),
+         ("H1A", C.PRIVATE_DWELLINGS_LABEL, 6.0), ("H1C ", "Row house", 1.0)],
+        "ALT_GEO_CODE string, CHARACTERISTIC_NAME string, C1_COUNT_TOTAL double")
+    return footprints, census
+
+
+def test_census_differences_by_hand(spark):
+    rows = {(r.code, r.assumption): tuple(r)[2:] for r in C.census_differences(*_small_city(spark)).collect()}
+    assert rows["H1A", "default"] == pytest.approx((-1.0, 100 / 3, 200 - 335.0, 135 * 100 / 335))
+    assert rows["H1A", "revised"] == pytest.approx((-1.0, 100 / 3, 200 - 345.0, 145 * 100 / 345))
+    assert rows["H1B", "default"] == rows["H1B", "revised"] == (1.0, 100.0, None, None)
+    assert len(rows) == 4
+
+
+def test_average_areas_replace_the_defaults(spark):
+    census = _small_city(spark)[1]
+    row = C.census_units_area(census, {"Row house": 200.0, "Remaining dwellings": 10.0}).where("code = 'H1A'").first()
+    assert tuple(row) == ("H1A", 2.0, 6.0, 2 * 200.0 + 95.0 + 2 * 10.0)
+
+
+def test_floors_come_from_the_height_where_undeclared(spark):
+    footprints, census = _small_city(spark)
+    summary = C.summarize_by_multiplier(footprints, C.floors_or_height(), function_value=C.RESIDENTIAL)
+    codes = census.selectExpr("ALT_GEO_CODE AS code").distinct()
+    assert sorted(map(tuple, C.align_to_codes(summary, codes).collect())) == [("H1A", 3, 220.0), ("H1C ", 0, 0.0)]

@@ -10,7 +10,9 @@ the share and ordering windows below run over a few thousand rows at most.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,24 +55,17 @@ DEFAULT_AVERAGE_AREAS = {
 }
 
 
-@dataclass(frozen=True)
-class CensusAreaConfig:
-    """Average areas per dwelling type; overrides are merged over the defaults."""
-
-    average_areas: dict = field(default_factory=lambda: dict(DEFAULT_AVERAGE_AREAS))
-    private_dwellings_label: str = PRIVATE_DWELLINGS_LABEL
-    households_label: str = HOUSEHOLDS_LABEL
-    remaining_label: str = REMAINING_DWELLINGS_LABEL
-
-    @staticmethod
-    def with_overrides(overrides: dict | None = None) -> "CensusAreaConfig":
-        areas = dict(DEFAULT_AVERAGE_AREAS)
-        areas.update(overrides or {})
-        return CensusAreaConfig(average_areas=areas)
-
-    @property
-    def remaining_area(self) -> float:
-        return float(self.average_areas.get(self.remaining_label, 0.0))
+# Other average areas, for telling how much the comparison depends on them.
+REVISED_AVERAGE_AREAS = {
+    "Single-detached house": 198.0,
+    "Semi-detached house": 125.0,
+    "Row house": 135.0,
+    "Other single-attached house": 120.0,
+    "Apartment in a building that has fewer than five storeys": 85.0,
+    "Apartment or flat in a duplex": 75.0,
+    "Movable dwelling": 75.0,
+    "Apartment in a building that has five or more storeys": 75.0,
+}
 
 
 @dataclass(frozen=True)
@@ -233,7 +228,7 @@ def census_pivot(census: DataFrame, code: str = "ALT_GEO_CODE", label: str = "CH
     return census.groupBy(F.col(code).alias("code")).agg(*aggs)
 
 
-def census_units_area(census: DataFrame, config: CensusAreaConfig = CensusAreaConfig(),
+def census_units_area(census: DataFrame, average_areas: Mapping[str, float] | None = None,
                       code: str = "ALT_GEO_CODE", label: str = "CHARACTERISTIC_NAME",
                       count: str = "C1_COUNT_TOTAL") -> DataFrame:
     """Per census code: remaining dwellings, dwelling units and census floor area.
@@ -241,23 +236,25 @@ def census_units_area(census: DataFrame, config: CensusAreaConfig = CensusAreaCo
     remaining = max(private dwellings - households, 0); units = households, or private
     dwellings when the configured area of remaining dwellings is not 0; area = the
     sum of count x average area over dwelling types plus remaining x its average.
+    ``average_areas`` replaces the default areas of the dwelling types that it names.
     """
-    types = {lab: area for lab, area in config.average_areas.items() if lab != config.remaining_label}
-    columns = {"private": config.private_dwellings_label, "households": config.households_label}
+    types = {**DEFAULT_AVERAGE_AREAS, **(average_areas or {})}
+    remaining_area = float(types.pop(REMAINING_DWELLINGS_LABEL))
+    columns = {"private": PRIVATE_DWELLINGS_LABEL, "households": HOUSEHOLDS_LABEL}
     columns.update({f"t{i}": lab for i, lab in enumerate(types)})
     wide = census_pivot(census, code, label, count, columns)
     remaining = F.greatest(F.col("private") - F.col("households"), F.lit(0.0))
-    units = F.col("private") if config.remaining_area != 0 else F.col("households")
+    units = F.col("private") if remaining_area != 0 else F.col("households")
     area = F.lit(0.0)
     for i, avg in enumerate(types.values()):
         area = area + F.col(f"t{i}") * F.lit(float(avg))
-    area = area + remaining * F.lit(config.remaining_area)
+    area = area + remaining * F.lit(remaining_area)
     return wide.select("code", remaining.alias("remaining"), units.cast("double").alias("units"),
                        area.alias("area"))
 
 
 def comparison_table(footprints: DataFrame, census: DataFrame, fields: FootprintFields = DEFAULT_FIELDS,
-                     config: CensusAreaConfig = CensusAreaConfig(), prefix_len: int = 3,
+                     average_areas: Mapping[str, float] | None = None, prefix_len: int = 3,
                      function_value: str = RESIDENTIAL, floor_height: float = FLOOR_HEIGHT) -> DataFrame:
     """Per postal prefix: cleaned residential units and floor areas against the census.
 
@@ -267,14 +264,14 @@ def comparison_table(footprints: DataFrame, census: DataFrame, fields: Footprint
     from height.
     """
     s = prefix_summary(footprints, fields, prefix_len, function_value, floor_height)
-    return comparison_from_summary(s, census, config)
+    return comparison_from_summary(s, census, average_areas)
 
 
 def comparison_from_summary(s: DataFrame, census: DataFrame,
-                            config: CensusAreaConfig = CensusAreaConfig()) -> DataFrame:
+                            average_areas: Mapping[str, float] | None = None) -> DataFrame:
     """The comparison table from a per-prefix summary (``prefix_summary`` columns) and the census."""
     s = s.where(F.col("code").isNotNull() & (F.col("code") != F.lit(MISSING_CODE_PREFIX)))
-    c = census_units_area(census, config)
+    c = census_units_area(census, average_areas)
     cleaned = F.col("n").cast("bigint")
     units = F.coalesce(F.col("units"), F.lit(0.0))
     return s.join(c, "code", "left").select(
@@ -288,20 +285,29 @@ def comparison_from_summary(s: DataFrame, census: DataFrame,
     )
 
 
-def unit_comparison(table: DataFrame) -> DataFrame:
-    """Unit difference and its percentage of the cleaned count (0 when cleaned is 0)."""
-    d = F.col("cleaned_units") - F.col("census_units")
-    pct = F.when(F.col("cleaned_units") == 0, F.lit(0.0)).otherwise(
-        F.try_divide(F.abs(d) * F.lit(100.0), F.col("cleaned_units")))
-    return table.select("code", "cleaned_units", "census_units", d.alias("difference"), pct.alias("difference_pct"))
+def census_differences(footprints: DataFrame, census: DataFrame,
+                       assumptions: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
+    """Per postal prefix and assumption on average areas, differences from the census, absolute and in percent.
+
+    Unit differences are a percentage of the cleaned count (0 when that is 0), area
+    differences one of the census area (NULL when that is 0 or the census lacks the code).
+    The footprints are summed once, whatever the number of assumptions.
+    """
+    assumptions = assumptions or {"default": {}, "revised": REVISED_AVERAGE_AREAS}
+    s = prefix_summary(footprints).where(F.col("code").isNotNull() & (F.col("code") != F.lit(MISSING_CODE_PREFIX)))
+    areas = [census_units_area(census, a).withColumn("assumption", F.lit(name)) for name, a in assumptions.items()]
+    each = s.withColumn("assumption", F.explode(F.array(*map(F.lit, assumptions))))
+    units = F.col("n") - F.coalesce("units", F.lit(0.0))
+    area = _round_area("area_by_floors_raw") - F.col("area")
+    return each.join(reduce(DataFrame.unionByName, areas), ["code", "assumption"], "left").select(
+        "code", "assumption", units.alias("unit_difference"),
+        F.coalesce(F.try_divide(F.abs(units) * 100.0, F.col("n")), F.lit(0.0)).alias("unit_percent"),
+        F.bround(area, 2).alias("area_difference"), F.try_divide(F.abs(area) * 100.0, F.col("area")).alias("area_percent"))
 
 
-def area_comparison(table: DataFrame, area_col: str = "area_by_floors") -> DataFrame:
-    """Area difference to 2 places and its percentage of the census area (NULL when that is 0)."""
-    d = F.col(area_col) - F.col("census_area")
-    return table.select("code", F.col(area_col).alias("cleaned_area"), "census_area",
-                        F.bround(d, 2).alias("difference"),
-                        F.try_divide(F.abs(d) * F.lit(100.0), F.col("census_area")).alias("difference_pct"))
+def floors_or_height(fields: FootprintFields = DEFAULT_FIELDS, floor_height: float = FLOOR_HEIGHT) -> Column:
+    """Declared floors, or where they are missing the floors that the height gives, or NULL without either."""
+    return F.coalesce(numeric_text(fields.floors), F.bround(numeric_text(fields.height) / F.lit(floor_height), 0))
 
 
 def _share(df: DataFrame, value: str) -> DataFrame:
@@ -380,8 +386,9 @@ def align_to_codes(summary: DataFrame, codes: DataFrame, count_col: str = "n", a
         F.coalesce(F.col(area_col), F.lit(0.0)).alias(area_col))
 
 
-def census_for_codes(codes: DataFrame, census: DataFrame, config: CensusAreaConfig = CensusAreaConfig()) -> DataFrame:
+def census_for_codes(codes: DataFrame, census: DataFrame,
+                     average_areas: Mapping[str, float] | None = None) -> DataFrame:
     """Census units and floor area for the listed codes: units 0 and area NULL for a code without census rows."""
-    c = census_units_area(census, config)
+    c = census_units_area(census, average_areas)
     return codes.select("code").distinct().join(c, "code", "left").select(
         "code", F.coalesce(F.col("units"), F.lit(0.0)).alias("units"), F.col("area").alias("area"))

@@ -1,9 +1,9 @@
 """Emission requests: parsing, validation, fingerprints and de-duplication.
 
 A request is one GeoJSON FeatureCollection held as text in a ``payload`` column.
-Everything here is a column expression over that text: the payload is parsed once
-into Spark's ``VARIANT`` type, checked field by field with higher-order functions
-and turned into typed feature structs, all inside the JVM.  A request is checked
+Everything here is a column expression over that text: each feature is parsed into
+Spark's ``VARIANT`` type, checked field by field with higher-order functions and
+turned into a typed struct, all inside the JVM.  A request is checked
 as one row, so validating it needs no shuffle however many features it holds.
 
 Rules (a request is accepted only if every rule holds):
@@ -80,17 +80,22 @@ def _let(value: Column, body) -> Column:
 
 def strip_byte_order_mark(payload: Column) -> Column:
     """The text without one leading U+FEFF."""
-    return F.when(payload.startswith(BYTE_ORDER_MARK), F.substring(payload, 2, 1 << 30)).otherwise(payload)
+    return F.when(payload.startswith(BYTE_ORDER_MARK), F.substr(payload, F.lit(2))).otherwise(payload)
 
 
-def _ends_whole(text: Column, value: Column) -> Column:
-    """The parser stops after the first complete value; text must end where that value ends."""
-    last = F.substring(F.regexp_replace(text, r"(?U)\s+$", ""), -1, 1)
-    kind = _kind(value)
-    return (F.when(kind.startswith("OBJECT"), last == "}")
-            .when(kind.startswith("ARRAY"), last == "]")
-            .when(kind == "STRING", last == '"')
-            .otherwise(F.lit(True)))
+# Accept standard JSON only, as the VARIANT parser does.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether the text is one JSON value and nothing else, whatever its size.
+
+    As the first element of an array that ends with the text's own hash, it must be
+    followed by exactly that element; text after the value could not contain the hash.
+    """
+    mark = F.md5(text)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(pair) == 2) & (F.element_at(pair, 2) == mark), F.lit(False))
 
 
 # Compact JSON of an array holding only numbers: brackets, commas and number characters.
@@ -168,19 +173,20 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     accepted or schema-valid body.  Other columns of ``requests`` stay.
     """
     text = strip_byte_order_mark(F.col("payload"))
-    parsed = requests.withColumn("_text", text).withColumn("_v", F.try_parse_json("_text"))
-    top = _as_object(F.col("_v"))
-    features_v = F.try_variant_get(top["features"], "$", "array<variant>")
-    checked = parsed.withColumn("_features", F.transform(features_v, _feature))
-    parse_ok = F.col("_v").isNotNull() & _ends_whole(F.col("_text"), F.col("_v"))
-    body_ok = (_has_exactly(top, COLLECTION_KEYS) & _is_string(top["type"]) & F.col("_features").isNotNull()
-               & F.coalesce(F.forall("_features", lambda x: x["ok"]), F.lit(False)))
+    # A VARIANT has a size limit, so each feature becomes one of its own, never the whole payload.
+    body = F.from_json("_text", "type variant, features array<variant>", STRICT_JSON)
+    checked = (requests.withColumn("_text", text).withColumn("_body", body)
+               .withColumn("_features", F.transform("_body.features", _feature)))
+    keys = F.array_sort(F.json_object_keys("_text")) == F.array(*map(F.lit, COLLECTION_KEYS))
+    parse_ok = _is_one_value(F.col("_text"))
+    body_ok = parse_ok & (F.coalesce(keys, F.lit(False)) & _is_string(F.col("_body.type")) & F.col("_features").isNotNull()
+                          & F.coalesce(F.forall("_features", lambda x: x["ok"]), F.lit(False)))
     stage = (F.when(~parse_ok, F.lit("parse")).when(~body_ok, F.lit("schema"))
              .when(~export_format_ok(F.col("export_format")), F.lit("format")))
     out = checked.withColumn("stage", stage).withColumn(
         "features", F.when(body_ok, F.col("_features")))
-    return out.withColumn("collection_type", F.when(body_ok, _string(top["type"]))).drop(
-        "_text", "_v", "_features")
+    return out.withColumn("collection_type", F.when(body_ok, _string(F.col("_body.type")))).drop(
+        "_text", "_body", "_features")
 
 
 def accepted_features(parsed: DataFrame) -> DataFrame:

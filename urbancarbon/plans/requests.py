@@ -7,6 +7,7 @@ store folder; by default a new folder below the shared work folder is used.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import assessment as A
 from ..operators import report as P
+from ..operators import request_errors as E
 from ..operators import requests as R
 from ..session import run_dir, spread
 from ..sources import result_store as S
@@ -37,6 +39,15 @@ class Catalogues:
         return Catalogues(*(read_table(spark, root, name) for name in CATALOGUES))
 
 
+def assessment_basis(cat: Catalogues, params: A.AssessmentParameters) -> str:
+    """A hash of everything besides the requests that the figures depend on."""
+    parts = [repr(params)]
+    for table in vars(cat).values():
+        rows = F.xxhash64(F.to_json(F.struct(*sorted(table.columns)), {"ignoreNullFields": "false"})).cast("decimal(38,0)")
+        parts.append(repr(table.agg(F.count(F.lit(1)), F.sum(rows)).first()[:]))
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()
+
+
 def landed_requests(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "requests"))
 
@@ -81,6 +92,12 @@ def reject_requests(spark: SparkSession, root: str, output: str | None = None) -
     return spark.read.parquet(quarantine).select("request_id", "stage", "received_at")
 
 
+def request_field_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Every broken field of the requests whose payload is JSON but breaks the request format."""
+    refused = parsed_requests(spark, root).where(F.col("stage") == "schema").select("request_id")
+    return E.request_field_errors(read_table(spark, root, "requests").join(refused, "request_id", "left_semi"))
+
+
 def dedupe_requests(spark: SparkSession, root: str) -> DataFrame:
     return R.dedupe_requests(R.accepted_requests(parsed_requests(spark, root)))
 
@@ -111,12 +128,14 @@ def assess_new_contents(accepted: DataFrame, cat: Catalogues, store: str,
 
     ``accepted`` is the output of ``accepted_requests``.  Each new content is
     assessed once, from its first arrival; its results are written to the store
-    before its manifest row is appended.  Returns, per accepted request, its
-    fingerprint and ``status``: ``new`` for the first arrival of a content
+    before its manifest row is appended.  Saved results count only if they come from
+    the same parameters and catalogues.  Returns, per accepted request, its
+    fingerprint, that ``basis`` and ``status``: ``new`` for the first arrival of a content
     assessed in this run, ``reused`` otherwise.
     """
     spark = accepted.sparkSession
-    known = S.read_manifest(spark, store).select("fingerprint")
+    basis = assessment_basis(cat, params)
+    known = S.read_manifest(spark, store).where(F.col("basis") == basis).select("fingerprint")
     contents = accepted.groupBy("fingerprint").agg(F.min("request_id").alias("request_id"))
     todo = contents.join(known, "fingerprint", "left_anti")
     firsts = accepted.join(todo, ["fingerprint", "request_id"], "left_semi")
@@ -126,10 +145,10 @@ def assess_new_contents(accepted: DataFrame, cat: Catalogues, store: str,
     run_id = S.new_run_id()
     S.write_results(results, store, run_id)
     S.append_manifest(R.manifest_rows(accepted.join(todo.select("fingerprint"), "fingerprint", "left_semi")),
-                      store, run_id)
+                      store, run_id, basis)
     status = F.when(F.col("t.request_id").isNotNull(), F.lit("new")).otherwise(F.lit("reused"))
     return accepted.alias("a").join(todo.alias("t"), F.col("a.request_id") == F.col("t.request_id"), "left").select(
-        F.col("a.request_id").alias("request_id"), F.col("a.fingerprint").alias("fingerprint"),
+        F.col("a.request_id").alias("request_id"), F.col("a.fingerprint").alias("fingerprint"), F.lit(basis).alias("basis"),
         status.alias("status"))
 
 
@@ -149,7 +168,7 @@ def assess_incremental(spark: SparkSession, root: str, store: str | None = None,
     accepted = _checked_accepted(spark, root)
     status = assess_new_contents(accepted, Catalogues.read(spark, root), store, params)
     saved = S.read_results(spark, store)
-    return status.join(saved, "fingerprint").select("request_id", "feature_pos", "fingerprint", "status",
+    return status.join(saved, ["fingerprint", "basis"]).select("request_id", "feature_pos", "fingerprint", "status",
                                                    "reason", *A.METRICS)
 
 
@@ -157,30 +176,36 @@ def run_manifest(spark: SparkSession, root: str, store: str | None = None,
                  params: A.AssessmentParameters = A.DEFAULT_PARAMETERS) -> DataFrame:
     """Assess new contents into ``store`` and return its manifest; a rerun adds no rows."""
     store = store or run_dir(spark, "emissions_store")
-    accepted = _checked_accepted(spark, root)
-    assess_new_contents(accepted, Catalogues.read(spark, root), store, params)
-    return S.read_manifest(spark, store).select("first_request_id", "fingerprint", "records", "created_at",
+    accepted, cat = _checked_accepted(spark, root), Catalogues.read(spark, root)
+    assess_new_contents(accepted, cat, store, params)
+    return S.read_manifest(spark, store).where(F.col("basis") == assessment_basis(cat, params)).select("first_request_id", "fingerprint", "records", "created_at",
                                                 "has_csv_report", "report_name")
 
 
-def _request_results(spark: SparkSession, root: str, only_csv: bool,
-                     params: A.AssessmentParameters) -> DataFrame:
-    parsed = parsed_requests(spark, root)
-    if only_csv:
-        parsed = parsed.where(R.wants_csv(F.col("export_format")))
+def _request_results(spark: SparkSession, root: str, parsed: DataFrame, params: A.AssessmentParameters) -> DataFrame:
     return _assess(R.accepted_features(parsed), Catalogues.read(spark, root), params)
 
 
+def _accepted_ids(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("stage").isNull()).select("request_id")
+
+
 def emissions_report(spark: SparkSession, root: str, totals: str = "doubled",
                      params: A.AssessmentParameters = A.DEFAULT_PARAMETERS) -> DataFrame:
     """The 16-column report, building rows and a TOTAL row, for each request asking for CSV."""
-    return P.emissions_report(_request_results(spark, root, True, params), totals)
+    parsed = parsed_requests(spark, root).where(R.wants_csv(F.col("export_format")))
+    return P.emissions_report(_request_results(spark, root, parsed, params), totals)
 
 
 def request_emission_totals(spark: SparkSession, root: str,
                             params: A.AssessmentParameters = A.DEFAULT_PARAMETERS) -> DataFrame:
-    """Per accepted request: its buildings, how many failed a catalogue lookup and why, and the summed figures."""
-    return P.request_totals(_request_results(spark, root, False, params))
+    """Per accepted request: its buildings, how many failed a catalogue lookup and why, and the summed figures.
+
+    A request without buildings has zeros.
+    """
+    parsed = parsed_requests(spark, root)
+    totals = _accepted_ids(parsed).join(P.request_totals(_request_results(spark, root, parsed, params)), "request_id", "left")
+    return totals.fillna(0).withColumn("reasons", F.coalesce("reasons", F.array().cast("array<string>")))
 
 
 def write_report_csv(report: DataFrame, output: str) -> str:
@@ -196,9 +221,14 @@ def write_report_csv(report: DataFrame, output: str) -> str:
 
 def write_emissions_json(spark: SparkSession, root: str, output: str | None = None,
                          params: A.AssessmentParameters = A.DEFAULT_PARAMETERS) -> DataFrame:
-    """Write one JSON line per accepted request holding its buildings' six named figures, in order."""
+    """Write one JSON line per accepted request holding its buildings' six named figures, in order.
+
+    A request without buildings has an empty list.
+    """
     out = output or run_dir(spark, "write_emissions_json")
-    doc = P.emissions_json(_request_results(spark, root, False, params))
+    parsed = parsed_requests(spark, root)
+    doc = _accepted_ids(parsed).join(P.emissions_json(_request_results(spark, root, parsed, params)), "request_id", "left")
+    doc = doc.withColumn("emissions", F.coalesce("emissions", F.lit("[]")))
     line = F.concat(F.lit('{"request_id":'), F.col("request_id").cast("string"), F.lit(',"emissions":'),
                     F.col("emissions"), F.lit("}"))
     doc.select(line.alias("value")).write.option("compression", "none").text(out)

@@ -6,11 +6,12 @@ Each job reads ``footprints`` and/or ``census`` from ``root`` and returns a Data
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import census as C
 from ..session import run_dir
 from ..sources.tables import read_table
-from ..sources.writers import write_comparison_csv
+from ..sources.writers import write_comparison_csv, write_parquet
 
 
 def comparison_table(spark: SparkSession, root: str, output: str | None = None,
@@ -21,6 +22,7 @@ def comparison_table(spark: SparkSession, root: str, output: str | None = None,
     folder below the shared work folder).
     """
     table = C.comparison_table(read_table(spark, root, "footprints"), read_table(spark, root, "census"))
+    table = spark.read.schema(table.schema).parquet(write_parquet(table, f"{run_dir(spark, 'comparison_table')}/table"))
     write_comparison_csv(table, output or run_dir(spark, "comparison_table"), fix_labels)
     return table
 
@@ -71,3 +73,15 @@ def sorted_codes(spark: SparkSession, root: str) -> DataFrame:
 
 def top_postal_codes(spark: SparkSession, root: str) -> DataFrame:
     return C.top_postal_codes(read_table(spark, root, "footprints"))
+
+
+def census_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Differences of building counts and floor areas from the census, under two assumptions on dwelling size."""
+    return C.census_differences(read_table(spark, root, "footprints"), read_table(spark, root, "census"))
+
+
+def summarize_by_multiplier(spark: SparkSession, root: str) -> DataFrame:
+    """Residential buildings and floor area of every census code; undeclared floors come from the height."""
+    summary = C.summarize_by_multiplier(read_table(spark, root, "footprints"), C.floors_or_height(), function_value=C.RESIDENTIAL)
+    codes = read_table(spark, root, "census").select(F.col("ALT_GEO_CODE").alias("code")).distinct()
+    return C.align_to_codes(summary, codes)

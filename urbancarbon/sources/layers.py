@@ -13,19 +13,33 @@ from ..functions.geometry import GEOMETRY
 DEFAULT_CRS = "EPSG:32188"
 
 
-def read_layer_tree(spark: SparkSession, folder: str, names: list[str] | None = None,
-                    pattern: str = "*.parquet") -> DataFrame:
-    """Every layer file below ``folder`` in one scan, schemas merged by column name.
+LAYER_NAME = r"([^/]+?)\.parquet(?:/|$)"
 
-    ``layer`` is the file name without its extension and ``path`` the full file
-    path; sorting on ``path`` gives folder-then-name order.  ``names`` restricts
-    the scan to those layers.
+
+def layer_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Path and name of every layer below ``folder``, in path order.
+
+    A layer is a ``<name>.parquet`` file or a folder of part files so named.  Only file
+    names are read, and one short row per layer comes to the driver.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(folder).select("path"))
+    root = F.regexp_extract("path", r"^(.*?/[^/]+?\.parquet)(?:/|$)", 1)
+    found = files.select(root.alias("layer"), F.regexp_extract("path", LAYER_NAME, 1).alias("name")).distinct()
+    return {row["layer"]: row["name"] for row in found.orderBy("layer").collect()}
+
+
+def read_layer_tree(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:
+    """Every layer below ``folder`` in one scan, schemas merged by column name.
+
+    ``layer`` is the layer's name and ``path`` the full path of the file a row comes from;
+    sorting on ``path`` gives folder-then-name order.  ``names`` restricts the scan to
+    those layers.
     """
-    glob = "{" + ",".join(f"{n}.parquet" for n in names) + "}" if names else pattern
-    df = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-          .option("mergeSchema", "true").parquet(folder))
-    return df.select(F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1).alias("layer"),
-                     F.col("_metadata.file_path").alias("path"), *df.columns)
+    paths = [path for path, name in layer_paths(spark, folder).items() if names is None or name in names]
+    df = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(*paths)
+    path = F.col("_metadata.file_path")
+    return df.select(F.regexp_extract(path, LAYER_NAME, 1).alias("layer"), path.alias("path"), *df.columns)
 
 
 def feature_json(layer: DataFrame, id_col: str = "fid", geometry: str = "geometry") -> DataFrame:

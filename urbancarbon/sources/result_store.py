@@ -7,6 +7,9 @@ Layout below the store folder:
 * ``manifest/``: one row per assessed content, appended only after that run's
   results are written.
 
+A content has one manifest row per ``basis``, the hash of the parameters and catalogues
+that its figures come from, so changed ones never give back older figures.
+
 Readers take results only through the manifest, joined on ``(fingerprint,
 run_id)``.  A run that stops before its manifest rows are appended leaves
 results that no reader sees, and the next run assesses those contents again, so
@@ -28,6 +31,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("created_at", T.TimestampType()),
     T.StructField("has_csv_report", T.BooleanType()),
     T.StructField("report_name", T.StringType()),
+    T.StructField("basis", T.StringType()),
     T.StructField("run_id", T.StringType()),
 ])
 
@@ -55,12 +59,12 @@ def read_manifest(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_results(spark: SparkSession, store: str) -> DataFrame:
-    """Saved building results of every content the manifest lists."""
-    manifest = read_manifest(spark, store).select("fingerprint", "run_id")
+    """Saved building results of every content the manifest lists, with the ``basis`` they were computed on."""
+    manifest = read_manifest(spark, store).select("fingerprint", "basis", "run_id")
     path = results_path(store)
     if not _exists(spark, path):
         return None
-    return spark.read.parquet(path).join(manifest, ["fingerprint", "run_id"], "left_semi")
+    return spark.read.parquet(path).join(manifest, ["fingerprint", "run_id"])
 
 
 def new_run_id() -> str:
@@ -71,9 +75,9 @@ def write_results(results: DataFrame, store: str, run_id: str) -> None:
     results.write.mode("errorifexists").parquet(f"{results_path(store)}/run_id={run_id}")
 
 
-def append_manifest(rows: DataFrame, store: str, run_id: str) -> None:
-    """Append manifest rows for contents the manifest does not list yet."""
+def append_manifest(rows: DataFrame, store: str, run_id: str, basis: str) -> None:
+    """Append manifest rows for contents the manifest does not list yet on this basis."""
     spark = rows.sparkSession
-    known = read_manifest(spark, store).select("fingerprint")
-    fresh = rows.join(known, "fingerprint", "left_anti").withColumn("run_id", F.lit(run_id))
+    known = read_manifest(spark, store).where(F.col("basis") == basis).select("fingerprint")
+    fresh = rows.join(known, "fingerprint", "left_anti").withColumn("basis", F.lit(basis)).withColumn("run_id", F.lit(run_id))
     fresh.select(*MANIFEST_SCHEMA.fieldNames()).write.mode("append").parquet(manifest_path(store))

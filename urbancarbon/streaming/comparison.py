@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import census as C
 from ..session import run_dir
-from ..sources.tables import read_table
+from ..sources.tables import read_table, stream_source
 
 
 def footprint_stream(spark: SparkSession, landing: str, schema, glob: str | None = None,
@@ -45,6 +45,7 @@ def comparison_stream(spark: SparkSession, root: str, output: str | None = None,
     """Stream the ``footprints`` table into the census comparison; return the final table."""
     out = output or run_dir(spark, "comparison_stream")
     schema = read_table(spark, root, "footprints").schema
-    run_comparison_stream(spark, root, read_table(spark, root, "census"), f"{out}/comparison",
-                          checkpoint or f"{out}/_checkpoint", schema, glob="footprints.parquet")
+    landing, glob = stream_source(spark, root, "footprints")
+    run_comparison_stream(spark, landing, read_table(spark, root, "census"), f"{out}/comparison",
+                          checkpoint or f"{out}/_checkpoint", schema, glob=glob)
     return spark.read.parquet(f"{out}/comparison")

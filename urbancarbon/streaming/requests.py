@@ -25,6 +25,7 @@ from ..operators import requests as R
 from ..plans.requests import Catalogues, assess_new_contents
 from ..session import run_dir
 from ..sources import result_store as S
+from ..sources.tables import stream_source
 
 REQUEST_SCHEMA = ("request_id bigint, received_at timestamp, submitted_at timestamp, channel string, "
                   "export_format string, payload string")
@@ -79,7 +80,8 @@ def request_ingest_stream(spark: SparkSession, root: str, output: str | None = N
                           checkpoint: str | None = None) -> DataFrame:
     """Stream the landed ``requests`` table through validation; return the accepted features."""
     out = output or run_dir(spark, "request_ingest_stream")
-    run_ingest_stream(spark, root, out, checkpoint or f"{out}/_checkpoint", glob="requests.parquet")
+    landing, glob = stream_source(spark, root, "requests")
+    run_ingest_stream(spark, landing, out, checkpoint or f"{out}/_checkpoint", glob=glob)
     return read_features(spark, out)
 
 
@@ -107,9 +109,9 @@ def run_assess_stream(spark: SparkSession, landing: str, catalogue_root: str, ou
 
 def read_assessed(spark: SparkSession, output: str, store: str) -> DataFrame:
     """Per accepted request building: its figures from the store and whether they were new or reused."""
-    status = spark.read.parquet(f"{output}/status").select("request_id", "fingerprint", "status")
+    status = spark.read.parquet(f"{output}/status").select("request_id", "fingerprint", "basis", "status")
     saved = S.read_results(spark, store)
-    return status.join(saved, "fingerprint").select("request_id", "feature_pos", "fingerprint", "status",
+    return status.join(saved, ["fingerprint", "basis"]).select("request_id", "feature_pos", "fingerprint", "status",
                                                    "reason", *A.METRICS)
 
 
@@ -118,5 +120,6 @@ def assess_stream(spark: SparkSession, root: str, output: str | None = None, sto
     """Stream the landed ``requests`` table through validation and assessment; return the figures."""
     out = output or run_dir(spark, "assess_stream")
     store = store or f"{out}/store"
-    run_assess_stream(spark, root, root, out, store, checkpoint or f"{out}/_checkpoint", glob="requests.parquet")
+    landing, glob = stream_source(spark, root, "requests")
+    run_assess_stream(spark, landing, root, out, store, checkpoint or f"{out}/_checkpoint", glob=glob)
     return read_assessed(spark, out, store)
