@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Bits of a rank in a string set small enough to pack two ranks and a place into 64 bits.
+PACKED = 21
+
 
 def suffix_array(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Positions of all suffixes in order; a suffix ends with its string, and ends sort first, later strings' ends lowest.
@@ -31,9 +34,15 @@ def suffix_array(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         at = order[moved]
         after = at + known
         follows = np.where(after < end[at], rank[np.minimum(after, n - 1)] + len(offsets), len(offsets) - 1 - piece[at])
-        key = rank[at] << 32 | follows
-        sort = np.argsort(key)
-        order[moved], key = at[sort], key[sort]
+        if n + len(offsets) < 1 << PACKED:  # ranks and places fit one number, and sorting numbers is quicker than ordering them
+            key = rank[at] << 2 * PACKED | follows << PACKED | place[: len(at)]
+            key.sort()
+            sort, key = key & (1 << PACKED) - 1, key >> PACKED
+        else:
+            key = rank[at] << 32 | follows
+            sort = np.argsort(key)
+            key = key[sort]
+        order[moved] = at[sort]
         known *= 2
 
 
