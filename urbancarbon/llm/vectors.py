@@ -179,6 +179,8 @@ def close_vectors(embeddings: DataFrame, least_cosine: float = LEAST_COSINE, tra
         members.join(counted, key).withColumn("m_block", own("m")).withColumn("q_block", every("q"))
         .unionByName(queries.join(counted, key).withColumn("q_block", own("q")).withColumn("m_block", every("m")))
     )
+    # Dealt out by block as well: the joins above leave all blocks of a list in one partition.
+    placed = placed.repartition(*key, "q_block", "m_block")
     found = work.save(placed.groupBy(*key, "q_block", "m_block").applyInArrow(_compare(index, width, least_cosine), "id long, links long, root long"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")), work)
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
