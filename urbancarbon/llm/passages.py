@@ -45,7 +45,11 @@ def _scan(documents: DataFrame, window: int, short: int) -> DataFrame:
 
 
 def _extend(texts: DataFrame, window: int, short: int) -> DataFrame:
-    """The full windows around the shared short ones: ``no`` of the text, ``start`` in words, ``window`` hash."""
+    """The full windows around the shared short ones: ``no`` of the text, ``start`` in words, ``window`` hash.
+
+    A text sends equal windows once, with the weight 2; their starts are repeated for certain and come in rows without
+    a hash.  So a text that says one thing over and over adds one row to what others share.
+    """
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,13 +70,19 @@ def _extend(texts: DataFrame, window: int, short: int) -> DataFrame:
                 seen[len(hit) + 1 :] = seen[len(hit)]
                 near = seen[reach:] > seen[: len(starts)]
                 at = np.flatnonzero(near & valid_starts(first, len(starts), window))
-                owner = row[at].astype(np.int64)
+                full = mix(window_hashes(hashes, window))[at]
+                _, once, which, count = np.unique(mix(full) + row[at], return_index=True, return_inverse=True, return_counts=True)
+                copied = rows.column("copied").to_numpy(zero_copy_only=False)[row[at].astype(np.int64)]
+                sure = np.flatnonzero((count[which] > 1) & ~copied)
+                took = np.concatenate([once, sure])
+                owner = row[at[took]].astype(np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(rows.column("no").to_numpy()[owner]), rows.column("copied").take(pa.array(owner)),
-                    pa.array((at - first[owner]).astype(np.int32)), pa.array(mix(window_hashes(hashes, window))[at].view(np.int64)),
-                ], ["no", "copied", "start", "window"])
+                    pa.array(rows.column("no").to_numpy()[owner]), pa.array((at[took] - first[owner]).astype(np.int32)),
+                    pa.array(full[took].view(np.int64), mask=np.arange(len(took)) >= len(once)),
+                    pa.array(np.where(copied[took] | (count[which[took]] > 1), 2, 1).astype(np.int32)),
+                ], ["no", "start", "window", "weight"])
 
-    return texts.select("no", "copied", F.col("anchors.anchor").alias("anchors"), "text").mapInArrow(extend, "no long, copied boolean, start int, window long")
+    return texts.select("no", "copied", F.col("anchors.anchor").alias("anchors"), "text").mapInArrow(extend, "no long, start int, window long, weight int")
 
 
 def repeated_windows(documents: DataFrame, work: Workspace, window: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame]:
@@ -87,8 +97,9 @@ def repeated_windows(documents: DataFrame, work: Workspace, window: int = WINDOW
     texts = work.save(distinct_texts(scanned))
     shared = candidate_texts(documents, shared_anchors(scanned, texts, work), work)
     windows = work.save(_extend(shared, window, short))
-    again = windows.groupBy("window").agg(F.sum(F.when(F.col("copied"), 2).otherwise(1)).alias("n")).where("n > 1").select("window")
-    starts = windows.where("not copied").join(again, "window").groupBy("no").agg(F.collect_list("start").alias("starts"))
+    again = work.save(windows.where("window is not null").groupBy("window").agg(F.sum("weight").alias("n")).where("n > 1").select("window"))
+    repeated = windows.where("weight = 1").join(again, "window").select("no", "start").union(windows.where("window is null").select("no", "start"))
+    starts = repeated.groupBy("no").agg(F.collect_list("start").alias("starts"))
     told = scanned.drop("anchors").join(texts.drop("doc_id"), ["key_a", "key_b"])
     return told, shared.where("not copied").select("no", "doc_id", "key_a", "text").join(starts, "no")
 
