@@ -201,22 +201,23 @@ def _drop_straight_points(r: Column) -> Column:
 
 
 def canonical_ring(ring: Column) -> Column:
-    """Closed, without repeats or straight-run points, starting at its least point, in the
-    direction whose second point is the lesser."""
+    """Closed, without repeats or straight-run points, and the least of all sequences that start
+    at its least point and go either way round.  A ring may pass through that point more than once."""
     return let(let(clean_ring(ring), _drop_straight_points), _start_and_direction)
 
 
 def _start_and_direction(r: Column) -> Column:
     n = F.size(r)
-    k = F.array_position(r, F.array_min(r)).cast("int")
-    rotated = F.when(n > 0, F.concat(F.slice(r, k, n - k + 1), F.slice(r, 1, F.greatest(k - 1, F.lit(0)))))
-    rotated = F.when(k > 1, rotated).otherwise(r)
 
-    def orient(rot):
-        flipped = F.concat(F.slice(rot, 1, 1), F.reverse(F.slice(rot, 2, F.greatest(n - 1, F.lit(0)))))
-        return F.when((n >= 3) & (at(rot, 1) > at(rot, n - 1)), flipped).otherwise(rot)
+    def both_ways(k: Column) -> Column:
+        rotated = F.concat(F.slice(r, k, n - k + 1), F.slice(r, 1, k - 1))
+        return let(rotated, lambda rot: F.array(rot, F.concat(F.slice(rot, 1, 1), F.reverse(F.slice(rot, 2, n - 1)))))
 
-    return let(rotated, orient)
+    def least(first: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), n), lambda k: F.element_at(r, k) == first)
+        return F.array_min(F.flatten(F.transform(starts, both_ways)))
+
+    return F.when(n > 0, let(F.array_min(r), least)).otherwise(r)
 
 
 def canonical_geometry(geom: Column | str) -> Column:

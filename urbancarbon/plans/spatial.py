@@ -106,15 +106,15 @@ def clip_layer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_layer(spark: SparkSession, root: str) -> DataFrame:
-    """Footprints with every invalid polygon rebuilt by the even-odd rule; attributes kept."""
+    """Footprints with every invalid polygon rebuilt by the even-odd rule; all attributes kept."""
     fp = _layer(spark, root, "footprints")
-    return repair_footprints(fp).select("fid", "repaired", "geometry", G.area("geometry").alias("area"),
-                                        "CODE_POSTA", "function")
+    attributes = [c for c in fp.columns if c not in ("fid", "geometry")]
+    return repair_footprints(fp).select("fid", "repaired", "geometry", G.area("geometry").alias("area"), *attributes)
 
 
 def repair_footprints(layer: DataFrame) -> DataFrame:
     """The layer with ``repaired`` telling which rows were rebuilt; flags are computed in place, no join."""
-    return S.repair(layer.withColumn("repaired", L.needs_repair("geometry")), F.col("repaired"))
+    return S.repair(layer, L.needs_repair("geometry"))
 
 
 def clip_by_zones(spark: SparkSession, root: str, zones: int = 120) -> DataFrame:
@@ -162,7 +162,15 @@ def _materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def _repair_land_use(land_use: DataFrame) -> DataFrame:
-    return S.repair(land_use, L.needs_repair("geometry"))
+    return S.repair(land_use, L.needs_repair("geometry")).drop("repaired")
+
+
+def _least_match(shapes: DataFrame, layer: DataFrame, attributes: list[str], prefix: str) -> DataFrame:
+    """Per piece, the match with the least id in ``layer`` and its attributes; NULL where it meets none."""
+    found = S.spatial_join(shapes, layer.select("fid", "geometry", *attributes), attributes, prefix=prefix)
+    others = [c for c in found.columns if c != "fid"]
+    least = found.groupBy("fid").agg(F.min_by(F.struct(*others), f"{prefix}fid").alias("m"), F.first(F.struct(*others)).alias("none"))
+    return least.select(F.col("fid").alias("piece_id"), F.coalesce("m", "none").alias("m")).select("piece_id", "m.*")
 
 
 def clean_layers(footprints: DataFrame, parcels: DataFrame, land_use: DataFrame, boundary: DataFrame,
@@ -171,10 +179,10 @@ def clean_layers(footprints: DataFrame, parcels: DataFrame, land_use: DataFrame,
 
     Stages: repair footprints; repair land use and clip it to the boundary (with
     ``clip_all`` footprints and parcels too); split footprints into ``zones`` id
-    ranges and cut parcels by each range's footprints; attach the attributes of
-    every footprint and land-use zone each piece meets (a row per match, pieces
-    meeting none kept); keep one row per distinct geometry, the least
-    (parcel, zone, footprint, land-use) ids winning; explode parts; drop parts
+    ranges and cut parcels by each range's footprints; attach to each piece the
+    attributes of the footprint and the land-use zone with the least ids among
+    those it meets (pieces meeting none kept); keep one row per distinct
+    geometry, the least (parcel, zone) winning; explode parts; drop parts
     under ``min_area``.  Each stage's output is written once, so later stages and
     their size probes read it instead of recomputing it.
     """
@@ -190,10 +198,8 @@ def clean_layers(footprints: DataFrame, parcels: DataFrame, land_use: DataFrame,
         "piece_id", F.col("fid") * F.lit(zones) + F.col("zone"))
     pieces = _materialize(pieces, "clean_pieces")
     shapes = pieces.select(F.col("piece_id").alias("fid"), "geometry")
-    by_fp = S.spatial_join(shapes, fp.select("fid", "geometry", *FOOTPRINT_ATTRIBUTES), FOOTPRINT_ATTRIBUTES,
-                           prefix="footprint_").withColumnRenamed("fid", "piece_id")
-    by_lu = S.spatial_join(shapes, lu.select("fid", "geometry", *LAND_USE_ATTRIBUTES), LAND_USE_ATTRIBUTES,
-                           prefix="land_use_").withColumnRenamed("fid", "piece_id")
+    by_fp = _least_match(shapes, fp, FOOTPRINT_ATTRIBUTES, "footprint_")
+    by_lu = _least_match(shapes, lu, LAND_USE_ATTRIBUTES, "land_use_")
     rows = pieces.join(by_fp, "piece_id").join(by_lu, "piece_id").withColumnRenamed("fid", "parcel_fid")
     order = F.struct("parcel_fid", "zone", "footprint_fid", "land_use_fid")
     kept = rows.withColumn("_canon", G.canonical_geometry("geometry")).groupBy("_canon").agg(
