@@ -275,3 +275,19 @@ def test_saved_results_count_only_for_the_same_parameters(spark, sf0001, scratch
     assert "new" in first[0] and "new" in changed[0] and again[0] == {"reused"}
     assert changed[1] > 1.5 * first[1] > 0 and again[1] == pytest.approx(first[1])
     assert first[2] == changed[2] == again[2]
+
+
+def test_report_files_hold_the_report_in_order(spark, sf0001, scratch_dir):
+    out = os.path.join(scratch_dir, "report")
+    files = Q.emissions_report_files(spark, sf0001, out)
+    report = Q.emissions_report(spark, sf0001)
+    assert files.schema == report.schema and files.count() == report.count() > 0
+    key = lambda r: (r.request_id, r.building_index is None, r.building_index or 0)
+    for one, other in zip(sorted(files.collect(), key=key), sorted(report.collect(), key=key)):
+        assert (one.request_id, one.feature_id, one.name or None) == (other.request_id, other.feature_id, other.name or None)
+        assert one.total_lca_emissions == pytest.approx(other.total_lca_emissions, rel=1e-9)
+    for name in os.listdir(out):
+        if name.endswith(".csv"):
+            rows = spark.read.option("header", True).csv(os.path.join(out, name)).coalesce(1).collect()
+            places = [(int(r.request_id), r.feature_id == "TOTAL", int(r.building_index or 0)) for r in rows]
+            assert places == sorted(places)

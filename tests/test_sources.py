@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from urbancarbon.sources.census import read_census
 from urbancarbon.sources.layers import read_geojson
 from urbancarbon.sources.tables import read_table
@@ -44,3 +46,30 @@ def test_census_in_windows_code_page(spark, scratch_dir):
     rows = read_census(spark, path).orderBy("ALT_GEO_CODE").collect()
     assert rows[0].CHARACTERISTIC_NAME == "“Total” – private dwellings"
     assert rows[1].CHARACTERISTIC_NAME == "Row house" and rows[1].C1_COUNT_TOTAL == "3"
+
+
+def test_written_layers_and_tables_keep_their_values(spark, sf0001, scratch_dir):
+    """Features per folder, the comparison's headings, and added and dropped fields."""
+    from urbancarbon.operators import layers as L
+    from urbancarbon.plans import validation as V
+    from urbancarbon.sources import layers as S
+    from urbancarbon.sources.tables import read_table
+
+    zones = read_table(spark, sf0001, "districts")
+    path = S.write_per_feature(zones, "zone_id", os.path.join(scratch_dir, "zones"))
+    back = {r.zone_id: (r.name, r.geometry) for r in spark.read.parquet(path).collect()}
+    assert back == {r.zone_id: (r.name, r.geometry) for r in zones.collect()}
+    assert sorted(d for d in os.listdir(path) if "=" in d) == sorted(f"zone_id={i}" for i in back)
+
+    table = V.comparison_table(spark, sf0001, os.path.join(scratch_dir, "comparison"))
+    written = spark.read.option("header", True).csv(os.path.join(scratch_dir, "comparison"))
+    assert written.columns == ["Code", "Cleaned Units", "Census Units", "Units Difference", "Cleaned Total Area",
+                               "Cleaned Total Area (with proxy)", "Census Total Area"]
+    areas = {r.code: r.area_by_height for r in table.collect()}
+    assert {r["Code"] or "": float(r["Cleaned Total Area"]) for r in written.collect()} == areas
+
+    added = L.add_field(zones, "score")
+    assert dict(added.dtypes)["score"] == "double" and added.where("score IS NOT NULL").count() == 0
+    assert L.drop_field(added, "score").columns == zones.columns
+    with pytest.raises(ValueError):
+        L.add_field(zones, "NAME")

@@ -20,7 +20,7 @@ from ..operators import requests as R
 from ..session import run_dir, spread
 from ..sources import result_store as S
 from ..sources.tables import read_table
-from ..sources.writers import write_parquet
+from ..sources.writers import write_csv, write_parquet
 
 CATALOGUES = ("use_mapping", "archetypes", "constructions", "materials", "glazing")
 RESULT_COLUMNS = ["fingerprint", "feature_pos", "reason", *A.METRICS]
@@ -209,14 +209,22 @@ def request_emission_totals(spark: SparkSession, root: str,
 
 
 def write_report_csv(report: DataFrame, output: str) -> str:
-    """Write each request's report as CSV with a header in its own folder ``request_id=<id>``.
+    """Write the reports of all requests as CSV files with a header, each request's rows together.
 
-    Within a request, building rows come in order and the TOTAL row last.
+    Within a request, building rows come in order and the TOTAL row last.  Requests share files, so their number
+    does not make the number of files.
     """
-    ordered = report.withColumn("_total", F.col("building_index").isNull()).repartition("request_id").sortWithinPartitions(
+    ordered = report.withColumn("_total", F.col("building_index").isNull()).repartitionByRange("request_id").sortWithinPartitions(
         "request_id", "_total", "building_index").drop("_total")
-    ordered.write.partitionBy("request_id").option("header", True).option("escape", '"').csv(output)
-    return output
+    return write_csv(ordered, output)
+
+
+def emissions_report_files(spark: SparkSession, root: str, output: str | None = None, totals: str = "doubled",
+                           params: A.AssessmentParameters = A.DEFAULT_PARAMETERS) -> DataFrame:
+    """The emission report as CSV files below ``output``, read back as a table."""
+    report = emissions_report(spark, root, totals, params)
+    path = write_report_csv(report, output or f"{run_dir(spark, 'emissions_report')}/report")
+    return spark.read.schema(report.schema).option("header", True).option("escape", '"').option("multiLine", True).csv(path)
 
 
 def write_emissions_json(spark: SparkSession, root: str, output: str | None = None,
