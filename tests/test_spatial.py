@@ -57,7 +57,7 @@ def test_spatial_join_matches_jts(spark, root):
     want, open_f, open_l = _pairs_by_jts(jts, fp, lu)
     got = P.spatial_join(spark, root).collect()
     pairs = {(r.fid, r.land_use_fid) for r in got if r.land_use_fid is not None}
-    keep = lambda p: p[0] not in open_f and p[1] not in open_l
+    keep = lambda p: p[0] not in open_f and p[1] not in open_l
     assert {p for p in pairs if keep(p)} == {p for p in want if keep(p)}
     assert sorted(r.fid for r in got if r.land_use_fid is None) == sorted(
         f for f, _ in fp if f not in {a for a, _ in pairs})
