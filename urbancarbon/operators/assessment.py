@@ -88,18 +88,23 @@ def project_local(coordinates: Column) -> Column:
         ring, lambda p: F.array((G.px(p) - lon0) * kx, (G.py(p) - lat0) * ky)))
 
 
+def with_shape(buildings: DataFrame, geometry: Column) -> DataFrame:
+    """Footprint area and wall length (perimeter of every ring) of a multipolygon in metres."""
+    return buildings.withColumn("_shape", geometry).withColumn(
+        "footprint_area", F.coalesce(G.area("_shape"), F.lit(0.0))).withColumn(
+        "perimeter", F.aggregate(G.edge_lengths("_shape"), F.lit(0.0), lambda a, x: a + x)).drop("_shape")
+
+
 def building_shapes(features: DataFrame, lonlat: bool = True) -> DataFrame:
-    """Footprint area and wall length (perimeter of every ring) in metres."""
+    """Footprint area and wall length of each building's ``coordinates``, projected when they are lon/lat."""
     rings = project_local(F.col("coordinates")) if lonlat else F.col("coordinates")
-    return features.withColumn("_rings", rings).withColumn(
-        "footprint_area", F.coalesce(G.area(F.array(F.col("_rings"))), F.lit(0.0))).withColumn(
-        "perimeter", F.aggregate(G.edge_lengths(F.array(F.col("_rings"))), F.lit(0.0), lambda a, x: a + x)
-    ).drop("_rings")
+    return with_shape(features, F.array(rings))
 
 
 def first_archetypes(archetypes: DataFrame) -> DataFrame:
     """The archetype with the least position per (function, period, climate zone)."""
     return archetypes.groupBy("function", "period_of_construction", "climate_zone").agg(
+        F.min("archetype_pos").alias("archetype_pos"),
         F.min_by("constructions", "archetype_pos").alias("constructions"))
 
 
@@ -117,9 +122,9 @@ def request_archetypes(features: DataFrame, use_mapping: DataFrame, archetypes:
     mapped = K.map_functions(features, use_mapping).withColumn("period", construction_period("year_of_construction"))
     arche = first_archetypes(archetypes.where(F.col("climate_zone") == F.lit(climate_zone))).select(
         F.col("function").alias("catalogue_function"), F.col("period_of_construction").alias("period"),
-        "constructions")
+        "archetype_pos", "constructions")
     out = mapped.join(arche, ["catalogue_function", "period"], "left").select(
-        *features.columns, "catalogue_function", "period",
+        *features.columns, "catalogue_function", "period", "archetype_pos",
         _code(WALL).alias("wall_code"), _code(ROOF).alias("roof_code"), _code(GROUND).alias("ground_code"))
     reason = (F.when(F.col("catalogue_function").isNull(), F.lit("function"))
               .when(F.col("period").isNull(), F.lit("period"))
@@ -138,7 +143,8 @@ def _surface_factors(factors: DataFrame, surface: str, prefix: str) -> DataFrame
 
 
 def _glazing(glazing: DataFrame, prefix: str) -> DataFrame:
-    return glazing.select(
+    """Glazing rows under ``prefix``; a row that lacks a needed value is as good as missing."""
+    return glazing.dropna(subset=["embodied_carbon", *K.RATIOS]).select(
         F.col("glazing_key").alias(f"{prefix}_key"),
         F.col("embodied_carbon").alias(f"{prefix}_carbon"),
         *(F.col(r).alias(f"{prefix}_{r}") for r in K.RATIOS),
@@ -160,20 +166,36 @@ def assess_buildings(features: DataFrame, use_mapping: DataFrame, archetypes: Da
     ``coordinates`` (rings of points).  Output: the input columns, the surface
     areas, ``reason`` and the six figures of ``METRICS``.
     """
-    b = request_archetypes(building_shapes(features, lonlat), use_mapping, archetypes, params.climate_zone)
+    return assess_shapes(building_shapes(features, lonlat), use_mapping, archetypes, constructions, materials,
+                         glazing, params)
+
+
+def assess_shapes(buildings: DataFrame, use_mapping: DataFrame, archetypes: DataFrame, constructions: DataFrame,
+                  materials: DataFrame, glazing: DataFrame, params: AssessmentParameters = DEFAULT_PARAMETERS,
+                  opening_ratios: DataFrame | None = None) -> DataFrame:
+    """As ``assess_buildings``, for buildings whose ``footprint_area`` and ``perimeter`` are known.
+
+    With ``opening_ratios`` each archetype has its own glazed shares of walls and
+    roof in place of ``params.window_ratios``; a missing share means no opening.
+    """
+    b = request_archetypes(buildings, use_mapping, archetypes, params.climate_zone)
     factors = K.envelope_factors(constructions, materials, params.eol)
     for surface, prefix in ((WALL, "wall"), (ROOF, "roof"), (GROUND, "ground")):
         b = b.join(_surface_factors(factors, surface, prefix).withColumnRenamed(f"{prefix}_code", "_c"),
                    F.col(f"{prefix}_code") == F.col("_c"), "left").drop("_c")
-    r = params.window_ratios
+    if opening_ratios is None:
+        wall_ratio, roof_ratio = F.lit(float(params.window_ratios.wall)), F.lit(float(params.window_ratios.roof))
+    else:
+        b = b.join(opening_ratios.select("archetype_pos", "window_ratio", "skylight_ratio"), "archetype_pos", "left")
+        wall_ratio, roof_ratio = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("window_ratio", "skylight_ratio"))
     h = F.greatest(F.coalesce(F.col("height"), F.lit(0.0)), F.lit(0.0))
     b = b.withColumns({
         "wall_area": F.col("perimeter") * h,
         "roof_area": F.col("footprint_area"),
         "ground_area": F.col("footprint_area"),
     }).withColumns({
-        "wall_openings": F.col("wall_area") * F.lit(float(r.wall)),
-        "roof_openings": F.col("roof_area") * F.lit(float(r.roof)),
+        "wall_openings": F.col("wall_area") * wall_ratio,
+        "roof_openings": F.col("roof_area") * roof_ratio,
         "roof_opening_type": opening_type("year_of_construction", F.lit("Roof")),
     })
     wall_g, roof_g = _glazing(glazing, "wg"), _glazing(glazing, "rg")
@@ -221,6 +243,6 @@ def assess_buildings(features: DataFrame, use_mapping: DataFrame, archetypes: Da
         "component_end_of_life_emissions": F.col("opening_end_of_life_emissions")
         + F.col("envelope_end_of_life_emissions"),
     })
-    keep = [*features.columns, "catalogue_function", "period", "wall_code", "footprint_area", "perimeter",
-            "wall_area", "wall_openings", "roof_area", "roof_openings", "ground_area", "reason", *METRICS]
+    keep = [*buildings.columns, "catalogue_function", "period", "wall_code", "roof_code", "ground_code", "wall_area",
+            "wall_openings", "roof_area", "roof_openings", "roof_opening_type", "ground_area", "reason", *METRICS]
     return b.select(*keep)
