@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
@@ -27,6 +28,16 @@ def test_overlay_known_areas():
     assert len(geom) == 2 and area == 2
 
 
+def test_outline_holds_the_whole_area():
+    """Rings that cross themselves many times, at the coordinates of a projected plane."""
+    rng = random.Random(5)
+    for n in [5, 8, 20, 60] * 20:
+        ring = [[280000 + rng.random() * 3e4, 5020000 + rng.random() * 1e3] for _ in range(n)]
+        area, geom = O.overlay([[ring + ring[:1]]])
+        by_rings = sum(abs(O._signed_area(r)) * (1 if i == 0 else -1) for part in geom for i, r in enumerate(part))
+        assert by_rings == pytest.approx(area, rel=1e-6)
+
+
 def _rows(spark, root, table, *cols):
     return [tuple(r) for r in read_table(spark, root, table).select(*cols).collect()]
 

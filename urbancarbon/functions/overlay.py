@@ -213,6 +213,31 @@ def overlay_area(subject, clips=None, window=None) -> float:
     return trapezoids(subject, clips, window)[0]
 
 
+# Corners at one x whose heights differ by less than this share of the coordinates are one point.
+SAME_POINT = 1e-13
+
+
+def _snap_corners(traps) -> list[tuple]:
+    """Trapezoids whose corners agree exactly where they meet.
+
+    Where two edges cross, each gives the height of the crossing with its own
+    rounding.  Left apart, the outline would end there and close across the shape.
+    """
+    heights: dict[float, set] = {}
+    for x0, x1, lo0, lo1, hi0, hi1 in traps:
+        heights.setdefault(x0, set()).update((lo0, hi0))
+        heights.setdefault(x1, set()).update((lo1, hi1))
+    snapped: dict[tuple, float] = {}
+    for x, ys in heights.items():
+        kept = None
+        for y in sorted(ys):
+            if kept is None or y - kept > SAME_POINT * max(abs(x), abs(y)):
+                kept = y
+            snapped[x, y] = kept
+    return [(x0, x1, snapped[x0, lo0], snapped[x1, lo1], snapped[x0, hi0], snapped[x1, hi1])
+            for x0, x1, lo0, lo1, hi0, hi1 in traps]
+
+
 def _vertical_sides(traps) -> list[tuple]:
     """Unshared parts of the trapezoids' vertical sides, directed with the set on their left."""
     by_x: dict[float, list] = {}
@@ -306,18 +331,21 @@ def _split_pinches(ring: list) -> list[list]:
 
 
 def _drop_straight(ring: list) -> list:
+    """Leave out points that lie, but for rounding, on the line between their neighbours: ends of slabs, mostly."""
     out = []
     n = len(ring)
     for i in range(n):
-        p, q, r = ring[i - 1], ring[i], ring[(i + 1) % n]
-        if (q[0] - p[0]) * (r[1] - p[1]) - (q[1] - p[1]) * (r[0] - p[0]) != 0:
+        p, q, r = out[-1] if out else ring[i - 1], ring[i], ring[(i + 1) % n]
+        off = abs((q[0] - p[0]) * (r[1] - p[1]) - (q[1] - p[1]) * (r[0] - p[0]))
+        if off > SAME_POINT * max(abs(q[0]), abs(q[1])) * math.dist(p, r):
             out.append(q)
     return out if len(out) >= 3 else ring
 
 
 def outline(traps) -> list:
     """The trapezoids' union as a multipolygon: closed shells (counter-clockwise) with their holes."""
-    segs = [s for s in _vertical_sides(traps)]
+    traps = _snap_corners(traps)
+    segs = _vertical_sides(traps)
     for x0, x1, lo0, lo1, hi0, hi1 in traps:
         segs.append(((x0, lo0), (x1, lo1)))
         segs.append(((x1, hi1), (x0, hi0)))
