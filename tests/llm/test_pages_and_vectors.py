@@ -24,6 +24,9 @@ PAGES = {
     f"<body class=has-sidebar><div id=topMenu><a href=/>Home</a></div><div class='wrap with-sidebar'><h1>T</h1><div><p>{LONG}</p><ul><li>one<li>two</ul><p>{LONG} <a href=x>link</a></p></div></div>"
     f"<div class=cookie-notice>{LONG}</div><section id=comments><p>{LONG}</p></section><form>Name</form><p hidden>{LONG}</p></body>": f"T\n{LONG}\none\ntwo\n{LONG} link",
     f"<article><h1>Cut</h1><p>{LONG}<!-- open <p>x</p>": f"Cut\n{LONG}",
+    # Only an attribute hides a part, not a word in the value of another one.
+    f"<article><p title='a hidden gem'>{LONG}</p><div class='mt-4 hidden md:block'>Two</div><p title='set display:none'>Three</p><p title=\"x class=menu\">Four</p>"
+    f"<p class=a hidden>5</p><p aria-hidden='true'>6</p><p style='color:red; display: none'>7</p><p HIDDEN=''>8</p></article>": f"{LONG}\nTwo\nThree\nFour",
 }
 
 

@@ -20,8 +20,8 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.DOTALL,
 )
-NAMED = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s=/>\"']++)(?:\s*+=\s*+(?:\"([^\"]*+)\"?|'([^']*+)'?|([^\s>]++)))?")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 #: Elements whose content is not markup: it ends at their own end tag only.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "noembed", "noframes", "xmp"}
@@ -60,8 +60,21 @@ class Node:
         self.density = self.total = 0.0
 
 
+def _attributes(rest: str) -> dict[str, str]:
+    """The attributes of a start tag; of a repeated one, the first counts."""
+    found: dict[str, str] = {}
+    for name, a, b, c in ATTRIBUTE.findall(rest):
+        found.setdefault(name.lower(), a or b or c)
+    return found
+
+
+def _is_hidden(given: dict[str, str]) -> bool:
+    return "hidden" in given or given.get("aria-hidden", "").strip().lower() == "true" or bool(NOT_SHOWN.search(given.get("style", "")))
+
+
 def _is_other(name: str, rest: str, node: Node) -> bool:
-    if name in NEVER_TEXT or HIDDEN.search(rest):
+    given = _attributes(rest)
+    if name in NEVER_TEXT or _is_hidden(given):
         return True
     in_article = False
     while node is not None and not in_article:
@@ -71,8 +84,8 @@ def _is_other(name: str, rest: str, node: Node) -> bool:
     if name in ("html", "body", "article", "main"):
         return False
     marks: set[str] = set()
-    for _, a, b, c in NAMED.findall(rest):
-        for label in (a or b or c).split():
+    for key in ("class", "id", "role"):
+        for label in given.get(key, "").split():
             parts = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", label).lower())
             if parts[0] not in ("has", "with", "no", "without"):  # these tell of parts inside or missing
                 marks.update(parts)
