@@ -15,6 +15,8 @@ from urbancarbon.llm.maintext import extract_main_text, main_text
 
 LONG = "A long paragraph with enough words in it to count as real text, and then some more of them."
 
+LINKS = "<div class=box>" + "".join(f"<a href=/{i}>Other story {i}</a> " for i in range(9)) + "</div>"
+
 #: Made-up pages and the article that a reader would see.
 PAGES = {
     None: "", "": "", "no markup &amp; one line": "no markup & one line", "<p>one<p>two": "one\ntwo",
@@ -27,6 +29,10 @@ PAGES = {
     # Only an attribute hides a part, not a word in the value of another one.
     f"<article><p title='a hidden gem'>{LONG}</p><div class='mt-4 hidden md:block'>Two</div><p title='set display:none'>Three</p><p title=\"x class=menu\">Four</p>"
     f"<p class=a hidden>5</p><p aria-hidden='true'>6</p><p style='color:red; display: none'>7</p><p HIDDEN=''>8</p></article>": f"{LONG}\nTwo\nThree\nFour",
+    # Boxes of links beside the article stay out, however many parts lie around it.
+    f"<body><div id=page><div id=content><article><h1>T</h1><p>{LONG}</p><p>{LONG}</p><p>Short.</p></article>{LINKS}</div>{LINKS}</div></body>": f"T\n{LONG}\n{LONG}\nShort.",
+    f"<body><div id=page><div id=content><article><p>{LONG}</p></article>{LINKS}</div>{LINKS}</div></body>": LONG,
+    f"<body><div id=page><div id=content><div><h1>T</h1><p>{LONG}</p><p>{LONG}</p></div>{LINKS}</div></div></body>": f"T\n{LONG}\n{LONG}",
 }
 
 

@@ -38,6 +38,7 @@ IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"tbody", "thead", "tfoot"}, {"table"}), "body": ({"head"}, {"html"}),
 }
+ARTICLES = ("article", "main")
 NEVER_TEXT = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "search", "select", "svg", "template"}
 #: Words in a class, id or role that mark a part as not belonging to the article.
 OTHER_PARTS = set(
@@ -56,7 +57,7 @@ class Node:
         self.children: list[Node] = []
         self.parts: list[str | Node] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
-        self.holds_article = name in ("article", "main")
+        self.holds_article = name in ARTICLES
         self.density = self.total = 0.0
 
 
@@ -78,7 +79,7 @@ def _is_other(name: str, rest: str, node: Node) -> bool:
         return True
     in_article = False
     while node is not None and not in_article:
-        in_article, node = node.name in ("article", "main"), node.parent
+        in_article, node = node.name in ARTICLES, node.parent
     if name == "header":
         return not in_article
     if name in ("html", "body", "article", "main"):
@@ -192,12 +193,24 @@ def _measure(top: Node) -> list[Node]:
     return nodes
 
 
+def _densest(node: Node) -> Node:
+    """The subtree whose children have the greatest density together, or the article that has most of its text."""
+    inner = _subtree(node)
+    best = max(inner, key=lambda n: n.total)
+    if best.holds_article and best.name not in ARTICLES:
+        # An article of one paragraph has no greater sum than the paragraph, so any box beside it would tip the scale.
+        article = max((n for n in _subtree(best) if n.name in ARTICLES), key=lambda n: n.chars - n.link_chars)
+        if 2 * (article.chars - article.link_chars) > best.chars - best.link_chars:
+            return article
+    return best
+
+
 def _chosen(top: Node) -> set[int]:
     """The nodes, by ``id``, whose whole text belongs to the article."""
     nodes = _measure(top)
-    best = max(nodes, key=lambda n: n.total)
-    if not best.total:
+    if not any(n.total for n in nodes):
         return {id(top)}
+    best = _densest(top)
     threshold, node = best.density, best
     while node is not None:
         threshold, node = min(threshold, node.density), node.parent if node.name != "body" else None
@@ -205,15 +218,22 @@ def _chosen(top: Node) -> set[int]:
     waiting = [n for n in nodes if n.name == "body"] or [top]
     for node in waiting:
         if node.density >= threshold:
-            chosen.add(id(max(_subtree(node), key=lambda n: n.total) if node.total else node))
+            chosen.add(id(_densest(node) if node.total else node))
             waiting.extend(node.children)
-    # Titles and short paragraphs beside the dense part belong to it: go up to the article, or as far as text prevails.
+    # Titles and short paragraphs beside the dense part belong to it: go up to the first article, or without one as far
+    # as text prevails.  Parts outside it have to reach the threshold.
+    around = best
+    while around is not None and around.name not in ARTICLES:
+        around = around.parent
     node = best
-    while (parent := node.parent) is not None and parent.name not in ("body", "html", "#page"):
-        rest, rest_links = parent.chars - node.chars, parent.link_chars - node.link_chars
-        if node.name not in ("article", "main") and (parent.holds_article or rest_links <= 0.3 * rest):
+    if around is not None:
+        chosen.add(id(around))
+    elif not best.holds_article:
+        while (parent := node.parent) is not None and parent.name not in ("body", "html", "#page") and not parent.holds_article:
+            if parent.link_chars - node.link_chars > 0.3 * (parent.chars - node.chars):
+                break
             chosen.add(id(parent))
-        node = parent
+            node = parent
     return chosen | {id(n) for n in nodes if n.name == "h1"}
 
 
