@@ -33,6 +33,12 @@ PAGES = {
     f"<body><div id=page><div id=content><article><h1>T</h1><p>{LONG}</p><p>{LONG}</p><p>Short.</p></article>{LINKS}</div>{LINKS}</div></body>": f"T\n{LONG}\n{LONG}\nShort.",
     f"<body><div id=page><div id=content><article><p>{LONG}</p></article>{LINKS}</div>{LINKS}</div></body>": LONG,
     f"<body><div id=page><div id=content><div><h1>T</h1><p>{LONG}</p><p>{LONG}</p></div>{LINKS}</div></div></body>": f"T\n{LONG}\n{LONG}",
+    # A marked part with most of the text is a frame around the article; what is marked inside it still stays out.
+    f"<body><form id=f><div class=menu><a href=/>Home</a></div><div><h1>T</h1><p>{LONG}</p><p>{LONG}</p></div><div class=sidebar>{LONG}</div><div class=footer>by us</div></form></body>": f"T\n{LONG}\n{LONG}",
+    f"<body><div class='page-with-sidebar'><div><h1>T</h1><p>{LONG}</p><p>{LONG}</p></div><div class=sidebar><p>{LONG}</p></div></div></body>": f"T\n{LONG}\n{LONG}",
+    "<body>" + f"<div class='elementor-widget elementor-widget-text'><p>{LONG}</p><p>{LONG}</p></div>" * 4 + "<div class=cookie-notice>We use cookies.</div></body>": "\n".join([LONG] * 8),
+    f"<body><main><h1>T</h1><div class=elementor-widget><p>{LONG}</p><p>{LONG}</p></div></main></body>": f"T\n{LONG}\n{LONG}",
+    f"<body><div><h1>T</h1><p>{LONG}</p><p>{LONG}</p></div><div id=comments>{f'<p>{LONG}</p>' * 20}</div></body>": f"T\n{LONG}\n{LONG}",
 }
 
 

@@ -3,13 +3,14 @@
 A node of the page is dense if it has many characters per tag and few of them in links.  The subtree whose children
 have the greatest density together holds the article; the least density on the way from there up to the body is the
 threshold for other parts to join it.  Parts that name themselves as menus, adverts, comments and the like are left
-out before densities are computed.
+out before densities are computed, unless they turn out to be frames around the article.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from math import e, log
 
@@ -47,13 +48,19 @@ OTHER_PARTS = set(
     "navigation newsletter notice notices overlay pager pagination popup promo promotion recommended related replies reply "
     "respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget widgets".split()
 )
+#: Those of them that mark what readers wrote.  It can be longer than the article.
+REMARKS = {"comment", "comments", "discussion", "disqus", "replies", "reply", "respond"}
+#: With fewer characters than this outside marked parts, a page has no paragraph there.
+PARAGRAPH = 140
+#: A part counts for so many times its text where a heading or an article element speaks for it.
+TITLED = 4
 
 
 class Node:
-    __slots__ = ("name", "parent", "children", "parts", "chars", "link_chars", "tags", "link_tags", "other", "holds_article", "density", "total")
+    __slots__ = ("name", "parent", "children", "parts", "chars", "link_chars", "tags", "link_tags", "marks", "holds_article", "density", "total")
 
-    def __init__(self, name: str, parent: Node | None, other: bool = False):
-        self.name, self.parent, self.other = name, parent, other
+    def __init__(self, name: str, parent: Node | None, marks: frozenset[str] = frozenset()):
+        self.name, self.parent, self.marks = name, parent, marks
         self.children: list[Node] = []
         self.parts: list[str | Node] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
@@ -73,46 +80,102 @@ def _is_hidden(given: dict[str, str]) -> bool:
     return "hidden" in given or given.get("aria-hidden", "").strip().lower() == "true" or bool(NOT_SHOWN.search(given.get("style", "")))
 
 
-def _is_other(name: str, rest: str, node: Node) -> bool:
+def _marks(name: str, rest: str, node: Node) -> frozenset[str]:
+    """What marks a part as not belonging to the article: its element, being hidden, or labels up to the telling word."""
+    if name in ("html", "body"):
+        return frozenset()
     given = _attributes(rest)
-    if name in NEVER_TEXT or _is_hidden(given):
-        return True
+    marks = {f"<{name}>"} if name in NEVER_TEXT else set()
+    if _is_hidden(given):
+        marks.add("<hidden>")
     in_article = False
     while node is not None and not in_article:
         in_article, node = node.name in ARTICLES, node.parent
     if name == "header":
-        return not in_article
-    if name in ("html", "body", "article", "main"):
-        return False
-    marks: set[str] = set()
+        return frozenset(marks if in_article else marks | {"<header>"})
+    if name in ARTICLES:
+        return frozenset(marks)
     for key in ("class", "id", "role"):
         for label in given.get(key, "").split():
             parts = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", label).lower())
             if parts[0] not in ("has", "with", "no", "without"):  # these tell of parts inside or missing
-                marks.update(parts)
-    return bool(marks & OTHER_PARTS) or "header" in marks and not in_article
+                marks.update("-".join(parts[: i + 1]) for i, p in enumerate(parts) if p in OTHER_PARTS or p == "header" and not in_article)
+    return frozenset(marks)
+
+
+def _subtree(node: Node) -> list[Node]:
+    out = [node]
+    for inner in out:
+        out.extend(inner.children)
+    return out
+
+
+def _frames(held: Counter, articles: Counter, titles: set[frozenset[str]]) -> set[str]:
+    """The marks of parts that are frames around the article, whatever they are called.
+
+    ``held`` has the text outside links by all marks around it, ``articles`` the same inside article elements, and
+    ``titles`` the marks around first headings and article elements.  A part is a frame if it holds more text than all
+    that is in no marked part.  Hidden parts, menus and the like are so only if they hold an article element, and these
+    and readers' remarks only on a page without a paragraph elsewhere.
+    """
+    frames: set[str] = set()
+    while True:
+        rest = sum(size for marks, size in held.items() if marks <= frames)
+        needed = rest * (TITLED if any(marks <= frames for marks in titles) else 1)
+        lone = not any(marks <= frames for marks in articles)
+        found = []
+        for marks, size in held.items():
+            new = marks - frames
+            never = any(m[0] == "<" and m != "<form>" for m in new)
+            doubtful = never or any(m.rpartition("-")[2] in REMARKS for m in new)
+            titled = lone and marks in articles
+            weight = size * (TITLED if titled else 1)
+            if new and weight > needed and (titled or not never) and (rest < PARAGRAPH or not doubtful):
+                found.append((not doubtful, weight, marks))
+        if not found:
+            return frames
+        frames |= max(found, key=lambda f: f[:2])[2]
+
+
+def _leave_out_others(top: Node) -> None:
+    """Take marked parts out of the tree, except frames, and add up characters and tags of the others."""
+    nodes = _subtree(top)
+    around: dict[int, frozenset[str]] = {id(top): top.marks}
+    inside: dict[int, bool] = {id(top): False}
+    held, articles, titles = Counter(), Counter(), set()
+    for node in nodes:
+        if node is not top:
+            outer = around[id(node.parent)]
+            around[id(node)] = outer | node.marks if node.marks else outer
+            inside[id(node)] = inside[id(node.parent)] or node.name in ARTICLES
+        marks = around[id(node)]
+        held[marks] += node.chars - node.link_chars
+        if inside[id(node)]:
+            articles[marks] += node.chars - node.link_chars
+        if node.name == "h1" or node.name in ARTICLES:
+            titles.add(marks)
+    frames = _frames(held, articles, titles) if len(held) > 1 else set()
+    for node in reversed(nodes):
+        gone = {id(n) for n in node.children if not n.marks <= frames}
+        if gone:
+            node.children = [n for n in node.children if id(n) not in gone]
+            node.parts = ["\n" if id(p) in gone else p for p in node.parts]
+        for inner in node.children:
+            node.chars += inner.chars
+            node.link_chars += inner.link_chars
+            node.tags += inner.tags + 1
+            node.link_tags += inner.link_tags
+            node.holds_article |= inner.holds_article
 
 
 def parse(page: str) -> Node:
-    """The block elements of a page as a tree; inline elements count as tags of the block around them."""
+    """The block elements of a page as a tree, without parts that do not belong to the article.
+
+    Inline elements count as tags of the block around them.
+    """
     top = node = Node("#page", None)
     at, link = 0, False
 
-    def close(node: Node) -> Node:
-        parent = node.parent
-        # A part that holds the article is only a frame around it, whatever it is called.
-        if node.other and not node.holds_article:
-            parent.parts.pop()
-            parent.children.pop()
-            parent.parts.append("\n")
-        else:
-            parent.chars += node.chars
-            parent.link_chars += node.link_chars
-            parent.tags += node.tags + 1
-            parent.link_tags += node.link_tags
-            parent.holds_article |= node.holds_article
-        return parent
-
     def add(text: str) -> None:
         text = html.unescape(text)
         size = len(text.strip())
@@ -144,40 +207,28 @@ def parse(page: str) -> Node:
             while open_ is not top and open_.name != name:
                 open_ = open_.parent
             if open_ is not top:
-                while node is not open_:
-                    node = close(node)
-                node, link = close(node), False
+                node, link = open_.parent, False
         else:
             closes, until = IMPLIED_ENDS.get(name, ({"p"}, {"td", "th", "button"}))
             open_ = node
             while open_ is not top and open_.name not in closes and open_.name not in until:
                 open_ = open_.parent
             if open_.name in closes:
-                while node is not open_:
-                    node = close(node)
-                node = close(node)
+                node = open_.parent
             link = False
             if name in VOID:
                 node.parts.append("\n")
                 continue
-            inner = Node(name, node, _is_other(name, found["rest"], node))
+            inner = Node(name, node, _marks(name, found["rest"], node))
             node.children.append(inner)
             node.parts.append(inner)
             node = inner
     if at < len(page):
         add(page[at:])
-    while node is not top:
-        node = close(node)
+    _leave_out_others(top)
     return top
 
 
-def _subtree(node: Node) -> list[Node]:
-    out = [node]
-    for inner in out:
-        out.extend(inner.children)
-    return out
-
-
 def _measure(top: Node) -> list[Node]:
     """Composite text density of every node, and the sum over its children."""
     nodes = _subtree(top)
