@@ -16,6 +16,7 @@ from urbancarbon.llm.maintext import extract_main_text, main_text
 LONG = "A long paragraph with enough words in it to count as real text, and then some more of them."
 
 LINKS = "<div class=box>" + "".join(f"<a href=/{i}>Other story {i}</a> " for i in range(9)) + "</div>"
+COMMENT = f"<article class=comment-body><p>{LONG}</p></article>"
 
 #: Made-up pages and the article that a reader would see.
 PAGES = {
@@ -39,6 +40,10 @@ PAGES = {
     "<body>" + f"<div class='elementor-widget elementor-widget-text'><p>{LONG}</p><p>{LONG}</p></div>" * 4 + "<div class=cookie-notice>We use cookies.</div></body>": "\n".join([LONG] * 8),
     f"<body><main><h1>T</h1><div class=elementor-widget><p>{LONG}</p><p>{LONG}</p></div></main></body>": f"T\n{LONG}\n{LONG}",
     f"<body><div><h1>T</h1><p>{LONG}</p><p>{LONG}</p></div><div id=comments>{f'<p>{LONG}</p>' * 20}</div></body>": f"T\n{LONG}\n{LONG}",
+    # Article elements inside comments and teasers do not make these part of the article.
+    f"<body><main><article><h1>T</h1><p>{LONG}</p></article><div id=comments>{COMMENT * 6}</div><aside>{COMMENT}</aside></main></body>": f"T\n{LONG}",
+    f"<body><form><article><h1>T</h1><p>{LONG}</p></article><div class=related>{COMMENT}</div></form></body>": f"T\n{LONG}",
+    f"<body><div><h1>T</h1><p>{LONG}</p><p>{LONG}</p></div><div id=comments>{COMMENT * 6}</div></body>": f"T\n{LONG}\n{LONG}",
 }
 
 

@@ -113,16 +113,18 @@ def _subtree(node: Node) -> list[Node]:
 def _frames(held: Counter, articles: Counter, titles: set[frozenset[str]]) -> set[str]:
     """The marks of parts that are frames around the article, whatever they are called.
 
-    ``held`` has the text outside links by all marks around it, ``articles`` the same inside article elements, and
-    ``titles`` the marks around first headings and article elements.  A part is a frame if it holds more text than all
-    that is in no marked part.  Hidden parts, menus and the like are so only if they hold an article element, and these
-    and readers' remarks only on a page without a paragraph elsewhere.
+    ``held`` has the characters outside links by all marks around them, and ``titles`` the marks around first headings
+    and article elements.  ``articles`` has the marks inside article elements, with the characters below the heading.
+    A part is a frame if it holds more text than all that is in no marked part.  Hidden parts, menus and the like are so
+    only if they hold an article element, and these and readers' remarks only on a page without an article or a
+    paragraph elsewhere.
     """
     frames: set[str] = set()
     while True:
         rest = sum(size for marks, size in held.items() if marks <= frames)
         needed = rest * (TITLED if any(marks <= frames for marks in titles) else 1)
         lone = not any(marks <= frames for marks in articles)
+        written = rest >= PARAGRAPH or any(size for marks, size in articles.items() if marks <= frames)
         found = []
         for marks, size in held.items():
             new = marks - frames
@@ -130,7 +132,7 @@ def _frames(held: Counter, articles: Counter, titles: set[frozenset[str]]) -> se
             doubtful = never or any(m.rpartition("-")[2] in REMARKS for m in new)
             titled = lone and marks in articles
             weight = size * (TITLED if titled else 1)
-            if new and weight > needed and (titled or not never) and (rest < PARAGRAPH or not doubtful):
+            if new and weight > needed and (titled or not never) and not (doubtful and written):
                 found.append((not doubtful, weight, marks))
         if not found:
             return frames
@@ -141,17 +143,17 @@ def _leave_out_others(top: Node) -> None:
     """Take marked parts out of the tree, except frames, and add up characters and tags of the others."""
     nodes = _subtree(top)
     around: dict[int, frozenset[str]] = {id(top): top.marks}
-    inside: dict[int, bool] = {id(top): False}
+    inside: dict[int, str] = {id(top): ""}
     held, articles, titles = Counter(), Counter(), set()
     for node in nodes:
         if node is not top:
             outer = around[id(node.parent)]
             around[id(node)] = outer | node.marks if node.marks else outer
-            inside[id(node)] = inside[id(node.parent)] or node.name in ARTICLES
+            inside[id(node)] = node.name if node.name in ARTICLES else inside[id(node.parent)]
         marks = around[id(node)]
         held[marks] += node.chars - node.link_chars
         if inside[id(node)]:
-            articles[marks] += node.chars - node.link_chars
+            articles[marks] += node.chars - node.link_chars if inside[id(node)] == "article" and node.name != "h1" else 0
         if node.name == "h1" or node.name in ARTICLES:
             titles.add(marks)
     frames = _frames(held, articles, titles) if len(held) > 1 else set()
