@@ -125,9 +125,16 @@ def test_near_copies_match_brute_force(documents):
     expected = [(i, f"{f:016x}", None if i is None else least[group[f]]) for i, f in prints]
     groups = simhash.simhash_groups(documents)
     assert by_value(groups.collect()) == by_value(expected)
-    kept = simhash.keep_one_of_each(documents, groups)
+    kept = simhash.keep_one_of_each(documents)
     assert kept.schema == documents.schema
-    assert sorted(row["doc_id"] for row in kept.where("doc_id is not null").collect()) == sorted(set(least.values()))
+    assert sorted(row["doc_id"] for row in kept.where("doc_id is not null").collect()) == sorted(least.values())
+
+
+def test_rows_with_one_id_stay_unless_their_text_is_a_near_copy(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(5, a, 1), (5, b, 1), (7, a, 1), (9, b, 1), (5, a, 2), (3, c, 1), (8, c, 1), (8, d, 1), (None, a, 1)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, part int").repartition(4))
+    assert by_value((r["doc_id"], r["text"]) for r in kept.collect()) == by_value([(5, a), (5, b), (3, c), (8, d), (None, a)])
 
 
 def test_links_are_found_at_every_distance(spark):

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from urbancarbon.llm.anchors import text_key
 from urbancarbon.llm.components import connected_components
 from urbancarbon.llm.workspace import Workspace
 
@@ -37,14 +38,14 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """Per document, ``doc_id`` and its ``fingerprint`` as a signed 64-bit number."""
+    """Per document, ``doc_id``, the key of its text, and its ``fingerprint`` as a signed 64-bit number."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(text.as_py(), shingle_words) for text in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            found = np.array([fingerprint(text.as_py(), shingle_words) for text in batch.column(3)], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found.view(np.int64))], ["doc_id", "key_a", "key_b", "fingerprint"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, fingerprint long")
+    return documents.select(F.col("doc_id").cast("long"), *text_key(), "text").mapInArrow(measure, "doc_id long, key_a long, key_b long, fingerprint long")
 
 
 PAIRS = 0x5555555555555555
@@ -102,13 +103,22 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 3, max_bits: int =
     ))
 
 
-def keep_one_of_each(documents: DataFrame, groups: DataFrame) -> DataFrame:
+def keep_one_of_each(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The documents without the near copies: of each group the one with the smallest id, and those without an id.
 
-    Where an id occurs on several rows, one of them stays.
+    Groups are made of texts, not of ids: where an id occurs on several rows, only rows whose text is a near copy go.
     """
+    work = Workspace(documents.sparkSession, "near-copies")
+    marked = work.save(fingerprints(documents.where("doc_id is not null"), shingle_words))
+    rows = marked.groupBy("fingerprint", "doc_id", "key_a", "key_b").agg(F.count("*").alias("rows"))
+    first = F.min(F.struct("doc_id", "key_a", "key_b", "rows")).alias("first")
+    nodes = work.save(rows.groupBy("fingerprint").agg(first).withColumn("node", F.col("fingerprint")))
+    joined = connected_components(fingerprint_links(nodes, max_bits), work)
+    firsts = nodes.join(joined, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+    kept = work.result(firsts.select(*(F.col(f"first.{c}").alias(f"_{c}") for c in ("doc_id", "key_a", "key_b", "rows"))))
     columns = [documents[f"`{c}`"] for c in documents.columns]
-    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("_rows"))
-    found = documents.join(kept, "doc_id")
-    repeated = found.where(kept["_rows"] > 1).select(*columns).dropDuplicates(["doc_id"])
-    return found.where(kept["_rows"] == 1).select(*columns).union(repeated).union(documents.where("doc_id is null"))
+    key_a, key_b = text_key()
+    found = documents.join(kept, (F.col("doc_id").cast("long") == kept["_doc_id"]) & (key_a == kept["_key_a"]) & (key_b == kept["_key_b"]))
+    # Rows with equal ids and texts: the same one stays in every run.
+    repeated = found.where("_rows > 1").groupBy("_doc_id", "_key_a", "_key_b").agg(F.min_by(F.struct(*columns), F.xxhash64(*columns)).alias("row"))
+    return found.where("_rows = 1").select(*columns).union(repeated.select("row.*")).union(documents.where("doc_id is null"))
