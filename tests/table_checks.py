@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 
-LAYER_AND_CATALOGUE_TABLES = (
-    "footprints", "parcels", "land_use", "districts", "census", "requests", "archetypes",
-    "constructions", "materials", "glazing", "use_mapping", "equipment",
-)
-
 
 def duckdb_rows(root: str, sql: str):
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in LAYER_AND_CATALOGUE_TABLES:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(root, "*.parquet")):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
