@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbancarbon.llm import bpe, bytespans, language, maintext, mixing, passages, quality, simhash, vectors, warc
+from urbancarbon.llm import bpe, bytespans, divergence, language, maintext, mixing, passages, quality, simhash, vectors, warc
 from urbancarbon.sources.tables import read_table
 
 
@@ -61,3 +61,8 @@ def close_vectors(spark: SparkSession, root: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """How many bytes of every document lie in byte strings that the corpus repeats, and a digest of the rest."""
     return bytespans.string_digests(read_table(spark, root, "documents"))
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that tell each from its language."""
+    return divergence.audit_sources(read_table(spark, root, "documents"))
