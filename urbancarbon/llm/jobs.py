@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbancarbon.llm import bpe, bytespans, divergence, language, maintext, mixing, passages, quality, simhash, vectors, warc
+from urbancarbon.llm import bpe, bytespans, divergence, language, licenses, maintext, mixing, passages, quality, simhash, vectors, warc
 from urbancarbon.sources.tables import read_table
 
 
@@ -66,3 +66,8 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 def source_audit(spark: SparkSession, root: str) -> DataFrame:
     """How far the sources of each language lie apart, and the terms that tell each from its language."""
     return divergence.audit_sources(read_table(spark, root, "documents"))
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """License mentions, notices and texts in every document."""
+    return licenses.license_labels(read_table(spark, root, "documents"))
