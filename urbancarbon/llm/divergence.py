@@ -5,7 +5,7 @@ of its documents use.  A term's share in a group is a whole number of billionths
 
 Shares depend on a term only through its counts.  Terms with the same counts therefore form one cell, shares are worked out
 once a cell, and cells are ranked by how many terms they hold.  Only the cells that reach the ranks asked for are opened
-into terms again.  The distance of two sources is a sum over cells too.
+into terms again.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -99,31 +100,23 @@ def telling_terms(counts: DataFrame, sizes: DataFrame, top: int, smoothing: int)
 def source_distances(counts: DataFrame, sizes: DataFrame, smoothing: int) -> DataFrame:
     """For every two sources of a language, the sum of the differences between their shares of all kept terms.
 
-    Only terms that both use are paired.  The cells of the others follow from the totals: a term counted in the cell of
-    both counts is taken out of the cells that assume that one of the sources lacks it.
+    Only terms that both use are paired.  For the others one side has the share of an unused term, so they are added up by
+    cells, as if no term were shared, and each shared term then corrects the sum.
     """
-    used = counts.where("n > 0").select("lang", "term", "source", "n")
-    one, two = (sizes.select("lang", "vocabulary", F.col("source").alias(s), F.col("size").alias(f"size_{s}")) for s in "ab")
-    pairs = one.join(two.drop("vocabulary"), "lang").where("a < b")
-    both = used.withColumnsRenamed({"source": "a", "n": "n_a"}).join(used.withColumnsRenamed({"source": "b", "n": "n_b"}), ["lang", "term"]).where("a < b")
-    both = both.groupBy("lang", "a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("terms"))
-    single = used.groupBy("lang", "source", "n").agg(F.count(F.lit(1)).alias("terms"))
-    names = pairs.select("lang", "a", "b", "vocabulary")
-
-    def cells(table: DataFrame, *corners: str) -> DataFrame:
-        return table.select("lang", "a", "b", F.inline(F.expr(f"array({', '.join(f'named_struct({c})' for c in corners)})")))
-
-    def corner(n_a: str, n_b: str, terms: str) -> str:
-        return f"'n_a', bigint({n_a}), 'n_b', bigint({n_b}), 'terms', bigint({terms})"
-
-    every = cells(both, corner("n_a", "n_b", "terms"), corner("n_a", "0", "-terms"), corner("0", "n_b", "-terms"), corner("0", "0", "terms"))
-    every = every.unionByName(cells(single.withColumnRenamed("source", "a").join(names, ["lang", "a"]), corner("n", "0", "terms"), corner("0", "0", "-terms")))
-    every = every.unionByName(cells(single.withColumnRenamed("source", "b").join(names, ["lang", "b"]), corner("0", "n", "terms"), corner("0", "0", "-terms")))
-    every = every.unionByName(cells(names, corner("0", "0", "vocabulary")))
-    every = every.groupBy("lang", "a", "b", "n_a", "n_b").agg(F.sum("terms").alias("terms")).join(pairs, ["lang", "a", "b"])
-    apart = F.abs(share("n_a", "size_a", "vocabulary", smoothing) - share("n_b", "size_b", "vocabulary", smoothing))
-    value = F.sum(F.when(F.col("terms") > 0, F.col("terms") * apart).otherwise(0))
-    distances = every.groupBy("lang", "a", "b").agg(value.alias("value"))
+    sizes = sizes.withColumn("zero", share("0", "size", "vocabulary", smoothing))
+    used = counts.where("n > 0").join(sizes, ["lang", "source"]).select("lang", "term", "source", share("n", "size", "vocabulary", smoothing).alias("p"))
+    pairs = sizes.select("lang", "vocabulary", F.col("source").alias("a"), F.col("zero").alias("zero_a")).join(sizes.select("lang", F.col("source").alias("b"), F.col("zero").alias("zero_b")), "lang").where("a < b")
+    cells = used.groupBy("lang", "source", "p").agg(F.count(F.lit(1)).alias("terms"))
+    both = used.withColumnsRenamed({"source": "a", "p": "p_a"}).join(used.withColumnsRenamed({"source": "b", "p": "p_b"}), ["lang", "term"]).where("a < b")
+    unused = "abs(zero_a - zero_b)"
+    parts = [
+        pairs.selectExpr("lang", "a", "b", f"vocabulary * {unused} AS value"),
+        cells.withColumnRenamed("source", "a").join(pairs, ["lang", "a"]).selectExpr("lang", "a", "b", f"terms * (abs(p - zero_b) - {unused}) AS value"),
+        cells.withColumnRenamed("source", "b").join(pairs, ["lang", "b"]).selectExpr("lang", "a", "b", f"terms * (abs(zero_a - p) - {unused}) AS value"),
+        both.join(pairs, ["lang", "a", "b"]).selectExpr("lang", "a", "b", f"abs(p_a - p_b) - abs(p_a - zero_b) - abs(zero_a - p_b) + {unused} AS value"),
+    ]
+    # Each part is added up before the shuffle.
+    distances = reduce(DataFrame.unionByName, parts).groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
     directed = F.inline(F.array(F.struct(F.col("a").alias("source"), F.col("b").alias("item")), F.struct(F.col("b").alias("source"), F.col("a").alias("item"))))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     return distances.select("lang", "value", directed).select("lang", "source", F.lit("pair").alias("part"), "item", "value", rank.alias("rank"))
