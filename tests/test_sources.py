@@ -8,7 +8,7 @@ import os
 import pytest
 
 from urbancarbon.sources.census import read_census
-from urbancarbon.sources.layers import read_geojson
+from urbancarbon.sources.collection import read_geojson
 from urbancarbon.sources.tables import read_table
 
 

@@ -9,6 +9,7 @@ from ..functions import geometry as G
 from ..operators import layers as L
 from ..operators.census import RESIDENTIAL
 from ..session import run_dir, spread
+from ..sources import collection as C
 from ..sources import layers as S
 from ..sources.tables import LAYER_TABLES, read_table
 from ..sources.writers import write_parquet
@@ -104,6 +105,13 @@ def write_layer(spark: SparkSession, root: str, output: str | None = None) -> Da
                        F.col("properties").getItem("CODE_POSTA").alias("CODE_POSTA"))
 
 
+def read_layer(spark: SparkSession, root: str, output: str | None = None, range_bytes: int = C.RANGE_BYTES) -> DataFrame:
+    """Write the land-use layer as one GeoJSON file and read it back, each task a range of its bytes."""
+    out = C.write_collection(read_table(spark, root, "land_use").select("fid", "land_use", "use_code", "geometry"),
+                             output or run_dir(spark, "read_layer"))
+    return C.read_layer(spark, out, "land_use string, use_code string", range_bytes)
+
+
 def write_per_feature(spark: SparkSession, root: str, output: str | None = None,
                       crs: str = S.DEFAULT_CRS) -> DataFrame:
     """Write each district zone to its own folder; return each zone with the rows found there."""

@@ -84,37 +84,3 @@ def write_per_feature(layer: DataFrame, key: str, path: str, crs: str = DEFAULT_
     """Write each ``key`` value as its own folder ``<path>/<key>=<value>``, with the CRS recorded."""
     with_crs(layer, crs).write.partitionBy(key).parquet(path)
     return path
-
-
-GEOJSON_FEATURE = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("geometry", T.StructType([
-        T.StructField("type", T.StringType()),
-        T.StructField("coordinates", T.StringType()),
-    ])),
-    T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
-])
-COLLECTION_SCHEMA = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("features", T.ArrayType(GEOJSON_FEATURE)),
-])
-
-
-def read_geojson(spark: SparkSession, path: str) -> DataFrame:
-    """GeoJSON FeatureCollection files (one collection per file) as one row per feature.
-
-    Columns: ``path``, ``feature_pos`` (from 0 in file order), ``id``, ``geometry``
-    as a multipolygon (a Polygon becomes one part) and ``properties`` as text.
-    Coordinates are first read as raw JSON text, because Polygon and MultiPolygon
-    nest to different depths, and then parsed by geometry type.
-    """
-    df = spark.read.schema(COLLECTION_SCHEMA).option("multiLine", "true").json(path)
-    rows = df.select(F.col("_metadata.file_path").alias("path"),
-                     F.posexplode("features").alias("feature_pos", "f"))
-    coords = F.col("f.geometry.coordinates")
-    kind = F.col("f.geometry.type")
-    geometry = (F.when(kind == "Polygon", F.array(F.from_json(coords, "array<array<array<double>>>")))
-                .when(kind == "MultiPolygon", F.from_json(coords, GEOMETRY)))
-    return rows.select("path", F.col("feature_pos").cast("int").alias("feature_pos"), F.col("f.id").alias("id"),
-                       geometry.alias("geometry"), F.col("f.properties").alias("properties"))
