@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import time
 
 import pytest
 
@@ -184,3 +186,14 @@ def test_district_and_land_use_stock_match_jts(spark, root):
         for a, b in pairs:
             expected.setdefault(labels[b], set()).add(a)
         assert stock == {k: len(v) for k, v in expected.items()}
+
+
+def test_a_ring_of_many_vertices_is_repaired_quickly():
+    """A made-up outline of 50,000 points with one crossing: every edge against every other would take gigabytes."""
+    n = 50_000
+    ring = [[1e3 * math.cos(2 * math.pi * i / n), 1e3 * math.sin(2 * math.pi * i / n)] for i in range(n)]
+    ring[100], ring[101] = ring[101], ring[100]
+    begin = time.monotonic()
+    area, geometry = O.overlay([[ring]])
+    assert time.monotonic() - begin < 30
+    assert area == pytest.approx(math.pi * 1e6, rel=1e-6) and geometry

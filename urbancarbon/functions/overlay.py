@@ -67,50 +67,69 @@ def _bbox(edges: list[np.ndarray]):
     return xs.min(), ys.min(), xs.max(), ys.max()
 
 
+# Pairs of edges, or of an edge and a slab, that are looked at together, to bound memory for polygons with many vertices.
+BLOCK = 1 << 20
+
+
+def _spans(first: np.ndarray, last: np.ndarray):
+    """The numbers from ``first`` to before ``last`` of each row, with the row they belong to, in blocks of bounded size."""
+    counts = np.maximum(last - first, 0)
+    ends = np.cumsum(counts)
+    at = 0
+    while at < len(counts):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BLOCK, "right")))
+        some = counts[at:to]
+        row = np.repeat(np.arange(at, to), some)
+        yield row, np.arange(len(row)) - np.repeat(np.cumsum(some) - some, some) + first[row]
+        at = to
+
+
 def _crossing_xs(e: np.ndarray) -> np.ndarray:
-    """x of every proper crossing between two edges of ``e``."""
+    """x of every proper crossing between two edges of ``e``; only edges that overlap in x and y are compared."""
     if len(e) < 2:
         return np.zeros(0)
-    x1, y1, x2, y2 = (e[:, k][:, None] for k in range(4))
-    x3, y3, x4, y4 = (e[:, k][None, :] for k in range(4))
-    d = (x2 - x1) * (y4 - y3) - (y2 - y1) * (x4 - x3)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        t = ((x3 - x1) * (y4 - y3) - (y3 - y1) * (x4 - x3)) / d
-        u = ((x3 - x1) * (y2 - y1) - (y3 - y1) * (x2 - x1)) / d
-    with np.errstate(invalid="ignore"):
-        ok = (d != 0) & (t > 0) & (t < 1) & (u > 0) & (u < 1)
-    ok = np.triu(ok, 1)
-    with np.errstate(invalid="ignore"):
-        return (x1 + t * (x2 - x1))[ok]
-
-
-# Largest edges x slabs block evaluated at once, to bound memory for polygons with many vertices.
-BLOCK = 1 << 20
+    order = np.argsort(np.minimum(e[:, 0], e[:, 2]), kind="stable")
+    edges, e = e, e[order]
+    left, right = np.minimum(e[:, 0], e[:, 2]), np.maximum(e[:, 0], e[:, 2])
+    low, high = np.minimum(e[:, 1], e[:, 3]), np.maximum(e[:, 1], e[:, 3])
+    found = [np.zeros(0)]
+    for i, j in _spans(np.arange(1, len(e) + 1), np.searchsorted(left, right, "right")):
+        near = (low[i] <= high[j]) & (low[j] <= high[i])
+        one, two = order[i[near]], order[j[near]]
+        (x1, y1, x2, y2), (x3, y3, x4, y4) = edges[np.minimum(one, two)].T, edges[np.maximum(one, two)].T
+        d = (x2 - x1) * (y4 - y3) - (y2 - y1) * (x4 - x3)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            t = ((x3 - x1) * (y4 - y3) - (y3 - y1) * (x4 - x3)) / d
+            u = ((x3 - x1) * (y2 - y1) - (y3 - y1) * (x2 - x1)) / d
+            ok = (d != 0) & (t > 0) & (t < 1) & (u > 0) & (u < 1)
+            found.append((x1 + t * (x2 - x1))[ok])
+    return np.concatenate(found)
 
 
 def _intervals_by_slab(e: np.ndarray, xms: np.ndarray) -> list[list[tuple]]:
     """Per sample point of ``xms``, the even-odd intervals of one part: (lo, hi, lo edge, hi edge).
 
-    All slabs are evaluated in a few array operations rather than one small
-    operation per slab.
+    Only the slabs that an edge passes are looked at, so the work follows the number of places where edges and slabs meet.
     """
     out: list[list[tuple]] = [[] for _ in range(len(xms))]
     if len(e) < 2 or len(xms) == 0:
         return out
-    x1, y1, x2, y2 = (e[:, k:k + 1] for k in range(4))
-    step = max(1, BLOCK // len(e))
-    for start in range(0, len(xms), step):
-        X = xms[None, start:start + step]
-        active = (np.minimum(x1, x2) < X) & (np.maximum(x1, x2) > X)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            ys = np.where(active, y1 + (X - x1) * (y2 - y1) / (x2 - x1), np.inf)
-        order = np.argsort(ys, axis=0, kind="stable")
-        ys = np.take_along_axis(ys, order, axis=0)
-        counts = active.sum(axis=0)
-        for j in np.flatnonzero(counts >= 2):
-            c = int(counts[j])
-            col, rows = ys[:c, j].tolist(), e[order[:c, j]]
-            out[start + j] = [(col[i], col[i + 1], rows[i], rows[i + 1]) for i in range(0, c - 1, 2)]
+    left, right = np.minimum(e[:, 0], e[:, 2]), np.maximum(e[:, 0], e[:, 2])
+    slabs, edges, heights = [], [], []
+    for edge, slab in _spans(np.searchsorted(xms, left, "right"), np.searchsorted(xms, right, "left")):
+        x1, y1, x2, y2 = e[edge].T
+        slabs.append(slab)
+        edges.append(edge)
+        heights.append(y1 + (xms[slab] - x1) * (y2 - y1) / (x2 - x1))
+    slab, edge, y = np.concatenate(slabs), np.concatenate(edges), np.concatenate(heights)
+    if not len(slab):
+        return out
+    order = np.lexsort((edge, y, slab))
+    slab, edge, y = slab[order], edge[order], y[order].tolist()
+    rows = e[edge]
+    first = np.flatnonzero(np.concatenate([[True], slab[1:] != slab[:-1]]))
+    for j, a, b in zip(slab[first].tolist(), first.tolist(), [*first[1:].tolist(), len(slab)], strict=True):
+        out[j] = [(y[i], y[i + 1], rows[i], rows[i + 1]) for i in range(a, b - 1, 2)]
     return out
 
 
