@@ -11,6 +11,7 @@ import pytest
 
 from jts_geometry import Jts, bbox, boxes_meet
 from urbancarbon.functions import overlay as O
+from urbancarbon.operators import spatial as S
 from urbancarbon.plans import spatial as P
 from urbancarbon.sources.tables import read_table
 
@@ -105,7 +106,6 @@ def test_footprints_per_parcel_and_coverage_match_jts(spark, root):
 def test_clip_layer_matches_jts(spark, root):
     """Clip land use by every district with a valid boundary (the city boundary itself is left open)."""
     from pyspark.sql import functions as F
-    from urbancarbon.operators import spatial as S
 
     jts = Jts(spark)
     land_use = _rows(spark, root, "land_use", "fid", "geometry")
@@ -197,3 +197,36 @@ def test_a_ring_of_many_vertices_is_repaired_quickly():
     area, geometry = O.overlay([[ring]])
     assert time.monotonic() - begin < 30
     assert area == pytest.approx(math.pi * 1e6, rel=1e-6) and geometry
+
+
+def test_joins_do_not_depend_on_the_size_of_polygons(spark):
+    """Made-up polygons from a fraction of a metre to the whole plane, with few vertices and with many, flat ones included."""
+    rng = random.Random(8)
+
+    def star(x, y, radius, n):
+        turn = rng.random()
+        angles = [2 * math.pi * i / n for i in range(n)]
+        return [[x + radius * (0.7 + 0.3 * math.cos(3 * t + turn)) * math.cos(t), y + radius * (0.7 + 0.3 * math.cos(3 * t + turn)) * math.sin(t)] for t in angles]
+
+    def flat(n):
+        line = [[600.0 + 200 * i / (n - 1), 500.0] for i in range(n)]
+        return line + line[-2:0:-1]
+
+    def layer(count):
+        return {i: [[star(1000 * rng.random(), 1000 * rng.random(), 10 ** rng.uniform(-1, 3), rng.choice([3, 5, 12, 30, 300]))]] for i in range(count)}
+
+    small = layer(30) | {900 + i: [[_square(590.0 + 40 * i, 480.0, 590.0 + 40 * i + 20, 500.0)]] for i in range(5)} | {950: None}
+    large = layer(10) | {100 + n: [[flat(n)]] for n in (3, 100, 128, 129, 200, 1000)} | {950: [[_square(-1e5, -1e5, 1e5, 1e5)]]}
+    frames = [spark.createDataFrame(list(rows.items()), "fid bigint, geometry array<array<array<array<double>>>>") for rows in (small, large)]
+    jts = Jts(spark)
+    shapes = [{f: jts.reader.read("POLYGON ((" + ", ".join(f"{x!r} {y!r}" for x, y in g[0][0] + g[0][0][:1]) + "))") if g else None for f, g in rows.items()} for rows in (small, large)]
+    want = {(f, k) for f, a in shapes[0].items() for k, b in shapes[1].items() if a is not None and k < 100 or k == 950 and a is not None if a.intersects(b)}
+    pairs = {tuple(r) for r in S.intersecting_pairs(*frames).collect()}
+    assert {p for p in pairs if not 100 <= p[1] < 950 + 250 or p[1] == 950} == want
+    meets = {n: {f for f, k in pairs if k == 100 + n} for n in (3, 100, 128, 129, 200, 1000)}
+    assert len(meets[1000]) >= 5 and len({frozenset(m) for m in meets.values()}) == 1
+    both = {(r.a_fid, r.b_fid): r.overlaps for r in S.overlapping_pairs(*frames, 1e-7).collect()}
+    assert set(both) == pairs and {p for p, overlaps in both.items() if not overlaps} == {p for p in pairs if p not in want} | {
+        p for p in want if shapes[0][p[0]].intersection(shapes[1][p[1]]).getArea() <= 1e-7}
+    empty = frames[0].limit(0)
+    assert S.intersecting_pairs(empty, frames[1]).count() == S.overlapping_pairs(frames[0], empty, 0).count() == 0

@@ -104,6 +104,18 @@ def bounds(geom: Column | str) -> dict[str, Column]:
     return {"xmin": F.array_min(xs), "ymin": F.array_min(ys), "xmax": F.array_max(xs), "ymax": F.array_max(ys)}
 
 
+def box(geom: Column | str) -> Column:
+    """The columns xmin, ymin, xmax and ymax for a ``select``.
+
+    They come out of a generator, so they are worked out once a row, not again wherever a later step refers to them.
+    """
+    def corners(pts: Column) -> Column:
+        return let(F.transform(pts, px), lambda xs: let(F.transform(pts, py), lambda ys: F.struct(
+            F.array_min(xs).alias("xmin"), F.array_min(ys).alias("ymin"), F.array_max(xs).alias("xmax"), F.array_max(ys).alias("ymax"))))
+
+    return F.inline(F.array(let(points(geom), corners)))
+
+
 def cell_range(lo: Column, hi: Column, size: float) -> Column:
     """Every integer grid index from floor(lo / size) to floor(hi / size)."""
     return F.sequence(F.floor(lo / F.lit(float(size))), F.floor(hi / F.lit(float(size))))
@@ -302,7 +314,9 @@ def intersects(a: Column | str, b: Column | str) -> Column:
 def one_inside_other(a: Column | str, b: Column | str) -> Column:
     """A first point of some part of one polygon lies inside the other (the test for polygons whose
     boundaries do not meet)."""
-    a, b = _c(a), _c(b)
-    a_in_b = F.exists(a, lambda part: point_in_geometry(at(at(part, 0), 0), b))
-    b_in_a = F.exists(b, lambda part: point_in_geometry(at(at(part, 0), 0), a))
-    return F.coalesce(a_in_b, F.lit(False)) | F.coalesce(b_in_a, F.lit(False))
+    return begins_inside(_c(a), _c(b)) | begins_inside(_c(b), _c(a))
+
+
+def begins_inside(a: Column, b: Column) -> Column:
+    """A first point of some part of ``a`` lies inside ``b``."""
+    return F.coalesce(F.exists(a, lambda part: point_in_geometry(at(at(part, 0), 0), b)), F.lit(False))
