@@ -386,6 +386,20 @@ def align_to_codes(summary: DataFrame, codes: DataFrame, count_col: str = "n", a
         F.coalesce(F.col(area_col), F.lit(0.0)).alias(area_col))
 
 
+def uses_by_code(footprints: DataFrame, codes: DataFrame, fields: FootprintFields = DEFAULT_FIELDS, prefix_len: int = 3) -> DataFrame:
+    """For every listed code and every use that footprints have: how many there are, and their floor area; zeros where none.
+
+    The result has a row for each combination.  Both lists are short, and only footprint sums are joined to them.
+    """
+    area = numeric_text(fields.area) * numeric_text(fields.floors)
+    summary = footprints.select(postal_prefix(fields.code, prefix_len).alias("code"), F.col(fields.function).alias("function"), area.alias("x")).groupBy("code", "function").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("x").alias("x"))
+    uses = summary.select(F.col("function").alias("use")).distinct()
+    every = codes.select(F.col("code").alias("listed")).distinct().crossJoin(uses)
+    joined = every.join(summary, (F.col("listed") == F.col("code")) & F.col("use").eqNullSafe(F.col("function")), "left")
+    return joined.select(F.col("listed").alias("code"), F.col("use").alias("function"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), _round_area("x").alias("area"))
+
+
 def census_for_codes(codes: DataFrame, census: DataFrame,
                      average_areas: Mapping[str, float] | None = None) -> DataFrame:
     """Census units and floor area for the listed codes: units 0 and area NULL for a code without census rows."""

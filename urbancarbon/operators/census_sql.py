@@ -102,3 +102,12 @@ WITH c AS (SELECT upper({no_ws('CODE_POSTA')}) AS code FROM footprints),
 n AS (SELECT code, count(*) AS n FROM c WHERE code IS NOT NULL AND code <> '' AND code <> 'NONE' GROUP BY code)
 SELECT code, n, CAST(row_number() OVER (ORDER BY n DESC, code) AS INTEGER) AS rank
 FROM n ORDER BY n DESC, code LIMIT 20"""
+
+USES_BY_CODE_SQL = f"""
+WITH codes AS (SELECT DISTINCT ALT_GEO_CODE AS code FROM census),
+uses AS (SELECT DISTINCT function FROM footprints),
+located AS (SELECT {prefix('CODE_POSTA')} AS code, function, {_X_FLOORS} AS xf FROM footprints)
+SELECT c.code, u.function, count(l.code) AS n, round_even(coalesce(sum(l.xf), 0.0), 2) AS area
+FROM codes c CROSS JOIN uses u
+LEFT JOIN located l ON l.code = c.code AND l.function IS NOT DISTINCT FROM u.function
+GROUP BY c.code, u.function"""

@@ -62,3 +62,5 @@ SELECT fid,
         ELSE 0.0 END))), 0.0)))
   END AS area
 FROM footprints"""
+
+EDIT_FIELDS_SQL = "SELECT fid, geometry, lot_number, zoning, CAST(NULL AS DOUBLE) AS Area FROM parcels"

@@ -105,6 +105,11 @@ def write_layer(spark: SparkSession, root: str, output: str | None = None) -> Da
                        F.col("properties").getItem("CODE_POSTA").alias("CODE_POSTA"))
 
 
+def edit_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The parcel layer without its assessed value, and with an empty area field."""
+    return L.add_field(L.drop_field(read_table(spark, root, "parcels"), "assessed_value"), "Area")
+
+
 def read_layer(spark: SparkSession, root: str, output: str | None = None, range_bytes: int = C.RANGE_BYTES) -> DataFrame:
     """Write the land-use layer as one GeoJSON file and read it back, each task a range of its bytes."""
     out = C.write_collection(read_table(spark, root, "land_use").select("fid", "land_use", "use_code", "geometry"),

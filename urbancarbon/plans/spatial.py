@@ -10,10 +10,12 @@ from ..functions.text import numeric_text
 from ..operators import layers as L
 from ..operators import spatial as S
 from ..session import python_partitions, run_dir, spread
+from ..sources.location_store import read_near, write_by_location
 from ..sources.tables import read_table
 from ..sources.writers import write_parquet
 
 CITY_ZONE = 1
+STORED_ZONE = 2
 TOUCH_AREA = 1e-7  # intersections below this area (layer units squared) count as touching only
 
 
@@ -82,6 +84,28 @@ def footprints_per_parcel(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("t"), F.lit(0)).cast("bigint").alias("n_touch_only"))
 
 
+def layer_by_location(spark: SparkSession, root: str, zone_id: int = STORED_ZONE, output: str | None = None) -> DataFrame:
+    """Store the footprints by location and fetch those that meet a district, from the files near it only.
+
+    Both layers are compared in their repaired shape; the footprints come back as they were stored.
+    """
+    store = write_by_location(_layer(spark, root, "footprints"), output or run_dir(spark, "layer_by_location"))
+    district = S.repair(city_boundary(spark, root, zone_id).withColumn("fid", F.lit(zone_id)), L.needs_repair("geometry")).drop("repaired")
+    box = S.with_bounds(district).agg(F.min("xmin"), F.min("ymin"), F.max("xmax"), F.max("ymax")).first()
+    if box[0] is None:
+        return read_table(spark, root, "footprints").limit(0)
+    near = read_near(spark, store, tuple(box))
+    shapes = S.repair(near.select("fid", "geometry"), L.needs_repair("geometry")).drop("repaired")
+    return near.join(S.intersecting_pairs(shapes, district).select(F.col("a_fid").alias("fid")), "fid", "left_semi")
+
+
+def overlapping_footprints(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of distinct footprints that cover the same ground, with the area they share."""
+    fp = _layer(spark, root, "footprints", "fid", "geometry")
+    kept = fp.join(L.dedupe_geometries(fp, keep_columns=False), "fid", "left_semi")
+    return S.shared_ground(_materialize(repair_footprints(kept).select("fid", "geometry"), "overlapping_footprints"))
+
+
 def parcel_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per parcel: its area, the area covered by the union of footprints, and their ratio."""
     parcels = _layer(spark, root, "parcels", "fid", "geometry").where(F.col("geometry").isNotNull())

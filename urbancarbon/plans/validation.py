@@ -85,3 +85,9 @@ def summarize_by_multiplier(spark: SparkSession, root: str) -> DataFrame:
     summary = C.summarize_by_multiplier(read_table(spark, root, "footprints"), C.floors_or_height(), function_value=C.RESIDENTIAL)
     codes = read_table(spark, root, "census").select(F.col("ALT_GEO_CODE").alias("code")).distinct()
     return C.align_to_codes(summary, codes)
+
+
+def align_to_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Building count and floor area of every use in every census code, zeros included."""
+    codes = read_table(spark, root, "census").select(F.col("ALT_GEO_CODE").alias("code"))
+    return C.uses_by_code(read_table(spark, root, "footprints"), codes)
