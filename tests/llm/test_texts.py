@@ -96,7 +96,7 @@ def test_mixture(spark):
     for name in names:
         own = [r for r in found if r["source"] == name]
         assert {r["source_size"] for r in own} == {size[name]} and own[0]["target"] == pytest.approx(aims[name])
-        assert sum(r["size"] * r["copies"] for r in own) == pytest.approx(aims[name], rel=0.15)
+        assert sum(r["size"] * r["copies"] for r in own) == pytest.approx(aims[name], abs=max((r["size"] for r in own), default=0) / 2 + 1)
         assert all(0 <= r["copies"] <= 2 for r in own)
     mixed = mixing.mixed_documents(documents)
     assert mixed.schema == documents.schema
@@ -104,6 +104,16 @@ def test_mixture(spark):
     assert mixing.mix_sources(documents.limit(0)).count() == 0
 
 
+def test_mixture_of_documents_without_ids_of_their_own(spark):
+    texts = made_up_texts(600)
+    documents = frame(spark, [(None if i % 3 else 7, t, None, "ab"[i % 2]) for i, t in enumerate(texts)])
+    found = mixing.mix_sources(documents).collect()
+    for name in "ab":
+        own = [r for r in found if r["source"] == name]
+        assert len(own) == 300 and sum(r["size"] * r["copies"] for r in own) == pytest.approx(own[0]["target"], abs=max(r["size"] for r in own))
+    assert sorted(map(str, found)) == sorted(map(str, mixing.mix_sources(documents.repartition(5)).collect()))
+
+
 def test_tokens_equal_those_of_tiktoken(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
     ranks = bpe.read_ranks(path)
