@@ -7,9 +7,12 @@ import os
 import random
 import time
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from jts_geometry import Jts, bbox, boxes_meet
+from urbancarbon.functions import batches
 from urbancarbon.functions import overlay as O
 from urbancarbon.operators import spatial as S
 from urbancarbon.plans import spatial as P
@@ -230,3 +233,31 @@ def test_joins_do_not_depend_on_the_size_of_polygons(spark):
         p for p in want if shapes[0][p[0]].intersection(shapes[1][p[1]]).getArea() <= 1e-7}
     empty = frames[0].limit(0)
     assert S.intersecting_pairs(empty, frames[1]).count() == S.overlapping_pairs(frames[0], empty, 0).count() == 0
+
+
+def test_a_corner_beside_a_slanted_edge_does_not_touch(spark):
+    """A ring that repeats its first point has an edge without length there, which meets only what passes through it."""
+    triangle = [[[[0.0, 0.0], [10.0, 10.0], [0.0, 10.0], [0.0, 0.0]]]]
+    shapes = {1: [[_square(4.0, 0.0, 9.0, 3.0)]], 2: [[_square(5.0, 1.0, 9.0, 5.0)]], 3: [[_square(1.0, 7.0, 2.0, 8.0)]], 4: None}
+    schema = "fid bigint, geometry array<array<array<array<double>>>>"
+    a, b = spark.createDataFrame(list(shapes.items()), schema), spark.createDataFrame([(7, triangle)], schema)
+    assert {tuple(r) for r in S.overlapping_pairs(a, b, 1e-7).collect()} == {(2, 7, False), (3, 7, True)}
+    assert {tuple(r) for r in S.intersecting_pairs(a, b).collect()} == {(2, 7), (3, 7)}
+
+
+def test_shared_areas_of_many_rows_are_those_of_single_ones():
+    """Holes, several parts, overlapping clips, crossing edges and missing shapes, with and without a box."""
+    rng = random.Random(3)
+
+    def shape():
+        if rng.random() < 0.1:
+            return None
+        return [[[[rng.uniform(0, 10), rng.uniform(0, 10)] for _ in range(rng.randint(3, 7))] for _ in range(rng.randint(1, 2))] for _ in range(rng.randint(1, 2))]
+
+    kind = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
+    subjects, clips = [shape() for _ in range(300)], [[shape() for _ in range(rng.randint(0, 3))] for _ in range(300)]
+    sides = batches.Shapes(pa.array(subjects, kind)), batches.Shapes(pa.array(clips, pa.list_(kind)), lists=True)
+    box = batches.Boxes(*(np.full(300, v) for v in (2.0, 3.0, 6.0, 8.0)))
+    for window, got in ((None, batches.shared_areas(*sides)), ((2.0, 3.0, 6.0, 8.0), batches.shared_areas(*sides, box))):
+        assert not got[1].any()
+        assert got[0].tolist() == pytest.approx([O.overlay_area(s, c, window) for s, c in zip(subjects, clips, strict=True)], abs=1e-9)
