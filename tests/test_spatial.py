@@ -245,6 +245,16 @@ def test_a_corner_beside_a_slanted_edge_does_not_touch(spark):
     assert {tuple(r) for r in S.intersecting_pairs(a, b).collect()} == {(2, 7), (3, 7)}
 
 
+def test_sides_of_many_trapezoids_at_one_x():
+    """The time follows the number of trapezoids: comparing each with all others would take many minutes here."""
+    n = 50_000
+    traps = [(0.0, 1.0, 2.0 * i, 2.0 * i, 2.0 * i + 1, 2.0 * i + 1) for i in range(n)]
+    start = time.process_time()
+    sides = O._vertical_sides(traps + [(1.0, 2.0, 0.0, 0.0, 1.0, 1.0)])
+    assert time.process_time() - start < 60
+    assert len(sides) == 2 * n and ((1.0, 2.0), (1.0, 3.0)) in sides and ((1.0, 0.0), (1.0, 1.0)) not in sides
+
+
 def test_shared_areas_of_many_rows_are_those_of_single_ones():
     """Holes, several parts, overlapping clips, crossing edges and missing shapes, with and without a box."""
     rng = random.Random(3)
