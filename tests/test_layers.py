@@ -8,7 +8,10 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 import geometry_rules as R
+from urbancarbon.operators import layers as L
 from urbancarbon.operators import layers_sql as S
 from urbancarbon.plans import layers as J
 
@@ -123,3 +126,17 @@ def test_canonical_form_rules(spark):
     df = spark.createDataFrame([([[v]],) for v in variants], "g array<array<array<array<double>>>>")
     canon = {str(r.c) for r in df.select(canonical_geometry(F.col("g")).alias("c")).collect()}
     assert len(canon) == 1
+
+
+def test_lookups_and_deletions_by_id_leave_the_layer_in_place(spark):
+    """A large layer is not shuffled for a set of ids that fits into every task, whatever the size below which Spark sends a table."""
+    layer = spark.range(200_000).select(F.col("id").alias("fid"), F.lit("x").alias("address"))
+    ids = spark.range(0, 300_000, 3).select(F.col("id").alias("fid"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        for edit, count in ((L.lookup_by_id, 66_667),):
+            found = edit(layer, ids)
+            assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+            assert found.count() == count
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

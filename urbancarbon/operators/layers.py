@@ -15,14 +15,22 @@ from ..functions.text import numeric_text
 from ..session import shared_dir
 
 MIN_AREA = 15.0
+#: So many ids at most go to every task, so that the layer they are looked up in stays where it is.
+FEW_IDS = 1 << 20
 
 
 # --- lookups and edits -----------------------------------------------------
 
 
+def _id_set(ids: DataFrame, id_col: str) -> DataFrame:
+    """The ids as ``fid``, for a join that moves the layer only when there are very many."""
+    ids = ids.select(F.col(id_col).alias("fid"))
+    return F.broadcast(ids) if ids.limit(FEW_IDS + 1).count() <= FEW_IDS else ids
+
+
 def lookup_by_id(layer: DataFrame, ids: DataFrame, field: str = "address", id_col: str = "fid") -> DataFrame:
     """``fid`` and one field of the features whose ids are in ``ids``; unknown ids give nothing."""
-    return layer.join(ids.select(F.col(id_col).alias("fid")), "fid", "left_semi").select("fid", field)
+    return layer.join(_id_set(ids, id_col), "fid", "left_semi").select("fid", field)
 
 
 def select_values(layer: DataFrame, field: str, value, required_field: str = "address") -> DataFrame:
