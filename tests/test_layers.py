@@ -134,7 +134,7 @@ def test_lookups_and_deletions_by_id_leave_the_layer_in_place(spark):
     ids = spark.range(0, 300_000, 3).select(F.col("id").alias("fid"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
     try:
-        for edit, count in ((L.lookup_by_id, 66_667),):
+        for edit, count in ((L.lookup_by_id, 66_667), (L.delete_by_id, 133_333)):
             found = edit(layer, ids)
             assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
             assert found.count() == count

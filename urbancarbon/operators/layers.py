@@ -45,7 +45,7 @@ def first_value(layer: DataFrame, field: str, value, required_field: str = "addr
 
 def delete_by_id(layer: DataFrame, ids: DataFrame, id_col: str = "fid") -> DataFrame:
     """The layer without the features whose ids are in ``ids``; unknown ids are ignored."""
-    return layer.join(ids.select(F.col(id_col).alias("fid")), "fid", "left_anti")
+    return layer.join(_id_set(ids, id_col), "fid", "left_anti")
 
 
 def delete_where(layer: DataFrame, condition: Column) -> DataFrame:
