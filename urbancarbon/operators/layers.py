@@ -149,30 +149,14 @@ def tile_layer(layer: DataFrame, cell_size: float = 250.0) -> DataFrame:
              "xmin", "ymin", "xmax", "ymax")
 
 
-def geometry_flags(geometry: str = "geometry") -> dict[str, Column]:
-    """The ways a stored geometry breaks polygon rules, as boolean columns."""
-    rs = G.rings(geometry)
-    return {
-        "unclosed": F.exists(rs, G.ring_is_unclosed),
-        "repeated_points": F.exists(rs, G.ring_has_repeats),
-        "short_ring": F.exists(rs, lambda r: F.size(F.array_distinct(G.clean_ring(r))) < 3),
-        "self_crossing": F.exists(rs, G.ring_self_crosses),
-    }
-
-
 def needs_repair(geometry: str = "geometry") -> Column:
     """A non-empty geometry that breaks at least one polygon rule."""
-    flags = geometry_flags(geometry)
-    broken = flags["unclosed"] | flags["repeated_points"] | flags["short_ring"] | flags["self_crossing"]
-    return ~G.is_empty(geometry) & F.coalesce(broken, F.lit(False))
+    return G.breaks_a_rule(geometry)
 
 
 def invalid_geometry_report(layer: DataFrame) -> DataFrame:
     """Per feature, the ways its stored geometry breaks polygon rules."""
-    empty = G.is_empty("geometry")
-    flags = geometry_flags("geometry")
-    out = layer.select("fid", empty.alias("null_geometry"),
-                       *(F.when(empty, F.lit(False)).otherwise(v).alias(k) for k, v in flags.items()))
+    out = layer.select("fid", G.is_empty("geometry").alias("null_geometry"), G.ring_flags("geometry"))
     valid = ~(F.col("null_geometry") | F.col("unclosed") | F.col("repeated_points") | F.col("short_ring")
               | F.col("self_crossing"))
     return out.withColumn("valid", valid)
@@ -206,11 +190,11 @@ def dedupe_geometries(layer: DataFrame, keep_columns: bool = True) -> DataFrame:
     a plain aggregate with map-side combining, so a class holding a large share of
     the rows sends one partial row per partition.
     """
-    canon = layer.select("fid", G.canonical_geometry("geometry").alias("canon"))
-    classes = (canon.where(F.col("canon").isNotNull()).groupBy("canon")
+    empty = G.is_empty("geometry")
+    classes = (layer.where(~empty).select("fid", G.canonical_geometry("geometry").alias("canon")).groupBy("canon")
                .agg(F.min("fid").alias("fid"), F.count(F.lit(1)).alias("n_equal"))
                .select("fid", "n_equal"))
-    empties = canon.where(F.col("canon").isNull()).select("fid", F.lit(1).cast("bigint").alias("n_equal"))
+    empties = layer.where(empty).select("fid", F.lit(1).cast("bigint").alias("n_equal"))
     kept = classes.unionByName(empties)
     if not keep_columns:
         return kept
@@ -224,8 +208,8 @@ def duplicate_groups(layer: DataFrame, attributes: list[str]) -> DataFrame:
     equal to NULL: the least and greatest attribute tuples of the class are equal.
     """
     attrs = F.struct(*attributes)
-    canon = layer.select("fid", G.canonical_geometry("geometry").alias("canon"), attrs.alias("attrs"))
-    groups = canon.where(F.col("canon").isNotNull()).groupBy("canon").agg(
+    canon = layer.where(~G.is_empty("geometry")).select("fid", G.canonical_geometry("geometry").alias("canon"), attrs.alias("attrs"))
+    groups = canon.groupBy("canon").agg(
         F.min("fid").alias("keep_fid"), F.count(F.lit(1)).alias("n"),
         F.array_sort(F.collect_list("fid")).alias("fids"),
         F.min("attrs").alias("lo"), F.max("attrs").alias("hi"))
