@@ -213,8 +213,9 @@ def clean_layers(footprints: DataFrame, parcels: DataFrame, land_use: DataFrame,
     ranges and cut parcels by each range's footprints; keep one piece per distinct
     geometry, the least (parcel, zone) winning; attach to each piece the attributes
     of the footprint and the land-use zone with the least ids among those it meets
-    (pieces meeting none kept); explode parts; drop parts under ``min_area``.  Each stage's output is written once, so later stages and
-    their size probes read it instead of recomputing it.
+    (pieces meeting none kept); explode parts; drop parts under ``min_area``.  Each
+    stage's output is written once, so later stages and their size probes read it
+    instead of recomputing it.
     """
     fp = _materialize(repair_footprints(footprints.select("fid", "geometry", *FOOTPRINT_ATTRIBUTES)),
                       "clean_footprints")
