@@ -105,3 +105,9 @@ def test_materials_add_up_to_the_emissions(spark, data_dir, which):
         for column, figure in (("embodied", "embodied"), ("end_of_life", "end_of_life")):
             assert sum(r[column] for r in held if r.kind == kind) == pytest.approx(
                 sum(r[f"{part}_{figure}_emissions"] for r in city))
+
+
+def test_buildings_are_compared_once_and_repaired_once_in_python(footprints):
+    """Each step in Python holds a process of its own per task."""
+    plan = B.stock_buildings(footprints)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2

@@ -30,8 +30,8 @@ def stock_buildings(footprints: DataFrame, min_area: float = L.MIN_AREA) -> Data
     """
     located = footprints.where(~G.is_empty("geometry"))
     kept = L.dedupe_geometries(located.select("fid", "geometry"), keep_columns=False).select("fid")
-    valid = S.repair(located, L.needs_repair("geometry")).drop("repaired")
-    large = valid.where(F.round(S.area_udf("geometry"), AREA_DIGITS) >= F.lit(float(min_area)))
+    valid = S.repair(located, measured=True)
+    large = valid.where(F.round("area", AREA_DIGITS) >= F.lit(float(min_area))).select(*footprints.columns)
     return large.join(kept, "fid", "left_semi")
 
 
