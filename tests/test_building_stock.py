@@ -111,3 +111,9 @@ def test_buildings_are_compared_once_and_repaired_once_in_python(footprints):
     """Each step in Python holds a process of its own per task."""
     plan = B.stock_buildings(footprints)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 2
+
+
+def test_assessment_adds_no_step_in_python(footprints, catalogues):
+    buildings = B.stock_buildings(footprints.where("fid < 8"))  # other rows than those that are cached, whose plan would be shown instead
+    plan = B.emissions_by_prefix(B.assess_stock(buildings, **catalogues))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2
