@@ -140,3 +140,24 @@ def test_lookups_and_deletions_by_id_leave_the_layer_in_place(spark):
             assert found.count() == count
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_ids_far_from_every_feature_do_not_move_the_layer(spark, monkeypatch):
+    """Of very many ids, only those near features count; NULL and repeated ids behave as in any join."""
+    monkeypatch.setattr(L, "FEW_IDS", 1000)
+    present = [None, None, -14, -14, -13, 0, 7, 7, 8, 1_999_998, 1_999_999]
+    layer = spark.createDataFrame([(fid, "x") for fid in present], "fid bigint, address string")
+    ids = spark.range(-700, 3_000_000, 7).select(F.col("id").cast("int").alias("wanted"))
+    ids = ids.unionByName(ids.where("wanted < 100")).unionByName(spark.sql("SELECT CAST(NULL AS INT) AS wanted"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for edit, kept in ((L.delete_by_id, lambda fid: fid is None or fid % 7),):
+            found = edit(layer, ids, id_col="wanted")
+            assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+            assert_same_rows([tuple(r) for r in found.collect()], [(fid, "x") for fid in present if kept(fid)])
+            # Neither a layer without ids nor one whose ids are text has such stretches.
+            assert edit(layer.where("fid IS NULL"), ids, id_col="wanted").count() == (2 if kept(None) else 0)
+            text = edit(layer.withColumn("fid", F.concat(F.lit("n"), "fid")), ids.select(F.concat(F.lit("n"), "wanted").alias("wanted")), id_col="wanted")
+            assert text.count() == found.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

Delete by id: leave out ids far from every feature

Symptom: delete_by_id spilled to disk when the set of ids was much larger than the layer, for instance where the layer's ids have wide gaps.
Evidence: 6,000,000 footprints in 100 groups of ids with gaps between them, and about 1,020 million ids to delete: all those ids were shuffled and sorted, 5.5 GB shuffled and 8.5 GB spilled.
Fix: more than about a million ids are first reduced to the stretches of numbers that hold features. If few are left, they go to every task and the layer stays where it is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 814 -> 119 s, shuffle 4.96 -> 0.00 GB, spill 8.35 -> 0.00 GB, read 0.04 -> 0.09 GB, longest task 19 -> 1 s, peak JVM execution memory of a task 505 -> 6 MB; at 6 GB of input CPU 4256 -> 303 s, shuffle 32.49 -> 0.00 GB, spill 51.51 -> 0.00 GB, read 0.21 -> 0.54 GB, longest task 161 -> 6 s, peak JVM execution memory of a task 948 -> 51 MB; with hot keys, at 1 GB of input CPU 783 -> 125 s, shuffle 4.96 -> 0.00 GB, spill 8.01 -> 0.00 GB, read 0.04 -> 0.09 GB, longest task 17 -> 1 s, peak JVM execution memory of a task 774 -> 6 MB.

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import geometry as G
 from ..functions.periods import construction_period
@@ -22,10 +23,33 @@ FEW_IDS = 1 << 20
 # --- lookups and edits -----------------------------------------------------
 
 
-def _id_set(ids: DataFrame, id_col: str) -> DataFrame:
-    """The ids as ``fid``, for a join that moves the layer only when there are very many."""
+def _near_features(ids: DataFrame, layer: DataFrame) -> DataFrame:
+    """The ids in those stretches of numbers that hold features of the layer.
+
+    The range of its ``fid`` is divided into about ``FEW_IDS`` equal stretches at most, so their list stays small.
+    """
+    fid = F.col("fid").cast("double")
+    span = layer.agg(F.coalesce(F.max(fid) - F.min(fid), F.lit(0.0))).first()[0]
+    stretch = F.floor(fid / F.lit(span / FEW_IDS + 1)).alias("stretch")
+    return ids.select("fid", stretch).join(F.broadcast(layer.select(stretch).distinct()), "stretch", "left_semi").select("fid")
+
+
+def _id_set(ids: DataFrame, id_col: str, layer: DataFrame | None = None) -> DataFrame:
+    """The ids as ``fid``, for a join that moves the layer only when there are very many.
+
+    Given the layer, very many ids are first reduced to those near its features.
+    """
     ids = ids.select(F.col(id_col).alias("fid"))
-    return F.broadcast(ids) if ids.limit(FEW_IDS + 1).count() <= FEW_IDS else ids
+
+    def few() -> bool:
+        return ids.limit(FEW_IDS + 1).count() <= FEW_IDS
+
+    if few():
+        return F.broadcast(ids)
+    if layer is None or layer.isStreaming or not all(isinstance(df.schema["fid"].dataType, T.IntegralType) for df in (ids, layer)):
+        return ids
+    ids = _near_features(ids, layer)
+    return F.broadcast(ids) if few() else ids
 
 
 def lookup_by_id(layer: DataFrame, ids: DataFrame, field: str = "address", id_col: str = "fid") -> DataFrame:
@@ -45,7 +69,7 @@ def first_value(layer: DataFrame, field: str, value, required_field: str = "addr
 
 def delete_by_id(layer: DataFrame, ids: DataFrame, id_col: str = "fid") -> DataFrame:
     """The layer without the features whose ids are in ``ids``; unknown ids are ignored."""
-    return layer.join(_id_set(ids, id_col), "fid", "left_anti")
+    return layer.join(_id_set(ids, id_col, layer), "fid", "left_anti")
 
 
 def delete_where(layer: DataFrame, condition: Column) -> DataFrame:
