@@ -151,7 +151,7 @@ def test_ids_far_from_every_feature_do_not_move_the_layer(spark, monkeypatch):
     ids = ids.unionByName(ids.where("wanted < 100")).unionByName(spark.sql("SELECT CAST(NULL AS INT) AS wanted"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for edit, kept in ((L.delete_by_id, lambda fid: fid is None or fid % 7),):
+        for edit, kept in ((L.delete_by_id, lambda fid: fid is None or fid % 7), (L.lookup_by_id, lambda fid: fid is not None and fid % 7 == 0)):
             found = edit(layer, ids, id_col="wanted")
             assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
             assert_same_rows([tuple(r) for r in found.collect()], [(fid, "x") for fid in present if kept(fid)])

Look up by id: leave out ids far from every feature

Symptom: lookup_by_id spilled to disk when the set of requested ids was much larger than the layer, for instance where the layer's ids have wide gaps.
Evidence: 6,000,000 footprints in 100 groups of ids with gaps between them, and about 1,020 million requested ids: all those ids were shuffled and sorted, 5.6 GB shuffled and 8.5 GB spilled.
Fix: lookups reduce more than about a million ids to the stretches of numbers that hold features, as deletions do, so the layer stays where it is if few ids are left.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 761 -> 133 s, shuffle 5.07 -> 0.00 GB, spill 8.30 -> 0.00 GB, read 0.10 -> 0.15 GB, longest task 25 -> 2 s, peak JVM execution memory of a task 774 -> 6 MB; at 6 GB of input CPU 4012 -> 298 s, shuffle 33.17 -> 0.00 GB, spill 52.52 -> 0.00 GB, read 0.57 -> 0.89 GB, longest task 166 -> 6 s, peak JVM execution memory of a task 948 -> 51 MB; with hot keys, at 1 GB of input CPU 727 -> 130 s, shuffle 5.07 -> 0.00 GB, spill 8.05 -> 0.00 GB, read 0.10 -> 0.15 GB, longest task 17 -> 2 s, peak JVM execution memory of a task 774 -> 6 MB.

@@ -34,11 +34,8 @@ def _near_features(ids: DataFrame, layer: DataFrame) -> DataFrame:
     return ids.select("fid", stretch).join(F.broadcast(layer.select(stretch).distinct()), "stretch", "left_semi").select("fid")
 
 
-def _id_set(ids: DataFrame, id_col: str, layer: DataFrame | None = None) -> DataFrame:
-    """The ids as ``fid``, for a join that moves the layer only when there are very many.
-
-    Given the layer, very many ids are first reduced to those near its features.
-    """
+def _id_set(ids: DataFrame, id_col: str, layer: DataFrame) -> DataFrame:
+    """The ids as ``fid``, for a join that moves the layer only when there are very many near its features."""
     ids = ids.select(F.col(id_col).alias("fid"))
 
     def few() -> bool:
@@ -46,7 +43,7 @@ def _id_set(ids: DataFrame, id_col: str, layer: DataFrame | None = None) -> Data
 
     if few():
         return F.broadcast(ids)
-    if layer is None or layer.isStreaming or not all(isinstance(df.schema["fid"].dataType, T.IntegralType) for df in (ids, layer)):
+    if layer.isStreaming or not all(isinstance(df.schema["fid"].dataType, T.IntegralType) for df in (ids, layer)):
         return ids
     ids = _near_features(ids, layer)
     return F.broadcast(ids) if few() else ids
@@ -54,7 +51,7 @@ def _id_set(ids: DataFrame, id_col: str, layer: DataFrame | None = None) -> Data
 
 def lookup_by_id(layer: DataFrame, ids: DataFrame, field: str = "address", id_col: str = "fid") -> DataFrame:
     """``fid`` and one field of the features whose ids are in ``ids``; unknown ids give nothing."""
-    return layer.join(_id_set(ids, id_col), "fid", "left_semi").select("fid", field)
+    return layer.join(_id_set(ids, id_col, layer), "fid", "left_semi").select("fid", field)
 
 
 def select_values(layer: DataFrame, field: str, value, required_field: str = "address") -> DataFrame:
