@@ -14,6 +14,7 @@ import pytest
 from jts_geometry import Jts, bbox, boxes_meet
 from urbancarbon.functions import batches
 from urbancarbon.functions import overlay as O
+from urbancarbon.operators import grid
 from urbancarbon.operators import spatial as S
 from urbancarbon.plans import spatial as P
 from urbancarbon.sources.tables import read_table
@@ -235,6 +236,35 @@ def test_joins_do_not_depend_on_the_size_of_polygons(spark):
     assert S.intersecting_pairs(empty, frames[1]).count() == S.overlapping_pairs(frames[0], empty, 0).count() == 0
 
 
+def _boxes(spark, rows):
+    return S.with_bounds(spark.createDataFrame([(f, b and [[_square(*b)]]) for f, b in rows], "fid bigint, geometry array<array<array<array<double>>>>"))
+
+
+def test_pairs_of_boxes_of_all_sizes_are_found_once(spark):
+    """Made-up boxes from points to the whole plane; rows that come twice give pairs twice, those without a geometry none."""
+    rng = random.Random(5)
+
+    def layer(count, low, high):
+        rows = [(i, (x, y, x + 10 ** rng.uniform(low, high), y + 10 ** rng.uniform(low, high))) for i in range(count) for x, y in [(100 * rng.randrange(-9, 9) / 4, 100 * rng.random())]]
+        return [*rows, *rows[:9], (count, (25.0, 50.0, 25.0, 50.0)), (count + 1, None)]
+
+    for one, two in (((-4, 3), (-4, 3)), ((0, 1), (1, 3)), ((1, 3), (0, 1)), ((-4, -1), (3, 4))):
+        a, b = layer(120, *one), layer(90, *two)
+        want = sorted((f, g) for f, p in a for g, q in b if p and q and boxes_meet(p, q))
+        assert sorted(tuple(r) for r in grid.candidate_pairs(_boxes(spark, a), _boxes(spark, b)).select("a_fid", "b_fid").collect()) == want
+
+
+def test_features_are_listed_in_few_cells(spark, monkeypatch):
+    """Every row carries a geometry, so plots and the smaller houses on them should rarely be listed more than twice."""
+    listed, cells = [], grid._cells
+    monkeypatch.setattr(grid, "_cells", lambda *args: listed.append(cells(*args)) or listed[-1])
+    places = [(40.0 * i, 40.0 * k) for i in range(20) for k in range(20)]
+    plots = _boxes(spark, [(i, (x, y, x + 20, y + 40)) for i, (x, y) in enumerate(places)])
+    houses = _boxes(spark, [(i, (x + 3, y + 5, x + 8 + i % 12, y + 10 + i % 25)) for i, (x, y) in enumerate(places)])
+    assert grid.candidate_pairs(plots, houses).count() == len(places)
+    assert [rows.count() < 2.5 * len(places) for rows in listed] == [True, True]
+
+
 def test_a_corner_beside_a_slanted_edge_does_not_touch(spark):
     """A ring that repeats its first point has an edge without length there, which meets only what passes through it."""
     triangle = [[[[0.0, 0.0], [10.0, 10.0], [0.0, 10.0], [0.0, 0.0]]]]
